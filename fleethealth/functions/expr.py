@@ -54,7 +54,7 @@ def round_div(num: Column, den: Column) -> Column:
 def fixed(x: Column, places: int) -> Column:
     """Python ``f"{x:.{places}f}"``: half-even on the double value, no grouping."""
     pattern = "0." + "0" * places if places else "0"
-    return F.format_number(x, pattern)
+    return F.call_function("format_number", x, F.lit(pattern))
 
 
 def trim_zero_fraction(dec_text: Column) -> Column:
