@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleethealth.plans import catalog, reference_sql
+from fleethealth.plans import catalog, reference_sql, report
 from helpers import assert_same, duck
 
 CHECKED = [
@@ -10,7 +10,8 @@ CHECKED = [
     "tablespace_over_allocated", "tablespace_capacity", "tablespace_allocation",
     "invalid_objects", "instance_uptime", "recent_backups", "standby_gap", "archive_volume",
     "log_switch_matrix", "log_switch_peak_hours", "blocked_sessions", "inactive_sessions",
-    "session_logon", "backup_duration_stats",
+    "session_logon", "backup_duration_stats", "standby_lag_trend", "segment_top_growers",
+    "invalid_object_changes", "fleet_storage_rollup", "backup_failure_streaks",
 ]
 
 
@@ -30,3 +31,16 @@ def test_matches_reference(spark, sf001, con, name):
 def test_odd_tables(spark, odd, name):
     """Nulls, repeated rows and repeated keys: the same SQL still agrees."""
     assert_same(getattr(catalog, name)(spark, odd), duck(odd), reference_sql(name))
+
+
+VERDICTS = ["size_delta", "size_growth", "tablespace_verdict", "backup_verdict", "standby_verdict"]
+
+
+@pytest.mark.parametrize("name", VERDICTS)
+def test_verdict_matches_reference(spark, sf001, con, name):
+    assert_same(getattr(report, name)(spark, sf001), con, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", VERDICTS)
+def test_verdict_odd_tables(spark, odd, name):
+    assert_same(getattr(report, name)(spark, odd), duck(odd), reference_sql(name))
