@@ -11,7 +11,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app: str = "fleethealth", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with adaptive execution on and the UI off.
 
     On a cluster ``master`` stays ``None`` and the submit command decides.
@@ -26,22 +27,31 @@ def build_session(app: str = "fleethealth", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for k, v in (conf or {}).items():
+        builder = builder.config(k, v)
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the setting is absent (a local test session) a fresh folder under the
-    system temporary directory is made and set, so later calls agree.
+    system temporary directory is made once per application and used instead.
+    RDD checkpoints of the session go to the same place.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if current:
-        return current
-    path = tempfile.mkdtemp(prefix="fleethealth-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    base = sc.getConf().get(CHECKPOINT_CONF, None)
+    if not base:
+        app = sc.applicationId
+        if app not in _LOCAL_DIRS:
+            _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="fleethealth-ckpt-")
+        base = _LOCAL_DIRS[app]
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -44,3 +44,9 @@ def test_verdict_matches_reference(spark, sf001, con, name):
 @pytest.mark.parametrize("name", VERDICTS)
 def test_verdict_odd_tables(spark, odd, name):
     assert_same(getattr(report, name)(spark, odd), duck(odd), reference_sql(name))
+
+
+def test_export_validation(spark, sf001, odd, con):
+    from fleethealth.plans import validation
+    assert_same(validation.export_validation(spark, sf001), con, reference_sql("export_validation"))
+    assert_same(validation.export_validation(spark, odd), duck(odd), reference_sql("export_validation"))
