@@ -183,3 +183,28 @@ def archive_rate_anomaly(archived_log: DataFrame, z_min: float = 3.0, days: int
           .filter((F.col("_n") == days) & (F.col("sd_gb") > 0))
           .withColumn("z", (F.col("size_gb") - F.col("mean_gb")) / F.col("sd_gb")))
     return df.filter(F.col("z") > z_min).select(*K, "day", "size_gb", "mean_gb", "sd_gb", "z")
+
+
+#: Report routes a database can receive its global reports under.
+ROLE_LABELS = ("operating", "reporting", "archiving")
+
+
+def database_role_label(databases: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Label each database by its name for routing global reports.
+
+    ``labels`` maps a database name (exact text) to ``operating``,
+    ``reporting`` or ``archiving``; it belongs to the site's topology, not to
+    code. Unlisted names are ``unknown``.
+    """
+    bad = set(labels.values()) - set(ROLE_LABELS)
+    if bad:
+        raise ValueError(f"unknown labels: {sorted(bad)}")
+    names = first_instance(databases).select(*K, "name")
+    if labels:
+        mapping = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
+        label = F.coalesce(F.element_at(mapping, F.col("name")), F.lit("unknown"))
+    else:
+        label = F.lit("unknown")
+    return names.select(*K, "name", label.alias("role_label"),
+                        F.concat(label, F.lit("_instance_archivelogswitch_19c.csv")).alias(
+                            "report_file"))

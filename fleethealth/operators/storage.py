@@ -149,3 +149,22 @@ def fleet_storage_rollup(physical: DataFrame, logical: DataFrame, capacity: Data
                     F.coalesce("logical_gb", F.lit(0.0)).alias("logical_gb"),
                     F.coalesce("tablespaces", F.lit(0)).cast("long").alias("tablespaces"),
                     F.coalesce("over_80", F.lit(0)).cast("long").alias("over_80")))
+
+
+def tablespace_days_to_full(capacity: DataFrame, epoch: str = "2026-01-01") -> DataFrame:
+    """Days until used space reaches the maximum, from a least-squares line of
+    used MB over snapshot dates (at least two snapshots per tablespace)."""
+    pts = (capacity.filter(F.col("total_used").isNotNull())
+           .withColumn("x", F.datediff(F.to_date("snapshot_id", "yyyyMMdd"), F.to_date(F.lit(epoch))
+                                       ).cast("double")))
+    last = F.max_by(F.col("total_free"), F.col("snapshot_id"))
+    fit = (pts.groupBy("db", "tablespace_name").agg(
+        F.countDistinct("snapshot_id").alias("_snaps"), F.count(F.lit(1)).alias("points"),
+        F.regr_slope(F.col("total_used"), F.col("x")).alias("slope_mb_per_day"),
+        F.max("snapshot_id").alias("last_snapshot"), last.alias("free_mb"))
+        .filter(F.col("_snaps") >= 2))
+    days = (F.when(F.col("free_mb") < 0, F.lit(0.0))
+            .when((F.col("slope_mb_per_day") > 0) & (F.col("free_mb") >= 0),
+                  F.col("free_mb") / F.col("slope_mb_per_day")))
+    return fit.select("db", "tablespace_name", F.col("points").cast("int"), "slope_mb_per_day",
+                      "last_snapshot", "free_mb", days.alias("days_to_full"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleethealth.operators import objects as obj
+from fleethealth.operators import profiles
 from fleethealth.operators import recovery as rec
 from fleethealth.operators import sessions as ses
 from fleethealth.operators import storage as st
@@ -138,3 +139,16 @@ def session_blocking_chains(spark: SparkSession, root: str) -> DataFrame:
 
 def wait_time_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return ses.wait_time_quantiles_approx(Tables(spark, root).sessions)
+
+
+def tablespace_days_to_full(spark: SparkSession, root: str) -> DataFrame:
+    return st.tablespace_days_to_full(tablespace_capacity(spark, root))
+
+
+def log_switch_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.log_switch_profile_clusters(log_switch_matrix(spark, root))
+
+
+def database_role_label(spark: SparkSession, root: str,
+                        labels: dict[str, str] | None = None) -> DataFrame:
+    return rec.database_role_label(Tables(spark, root).databases, labels or {})
