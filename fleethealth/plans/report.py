@@ -67,3 +67,73 @@ def executive_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return vd.fleet_scorecard(executive_summary(spark, root))
+
+
+def _as_cells(df: DataFrame, part: str, section: str, entity: str, order: list,
+              cols: list[str], per_entity: bool = True) -> DataFrame:
+    """Rows of one report part as ``map<column, text>``; null cells become ''."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+    cells = F.create_map(*[x for c in cols
+                           for x in (F.lit(c), F.coalesce(F.col(c).cast("string"), F.lit("")))])
+    keys = ["snapshot_id", entity] if per_entity else ["snapshot_id"]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.select(F.col("snapshot_id"), F.lit(part).alias("part"), F.lit(section).alias("section"),
+                     F.upper(F.col(entity).cast("string")).alias("entity"),
+                     F.row_number().over(w).alias("row_no"), cells.alias("cells"))
+
+
+def health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each snapshot's report data in one long table: ``part`` is ``summary``,
+    ``detail`` or ``finding``; ``cells`` maps column names to text, blank for
+    null. The report renders straight from it."""
+    from pyspark.sql import functions as F
+
+    from fleethealth.operators import findings, objects
+    t = Tables(spark, root)
+    files = t.bundle_files
+    cat = bd.bundle_catalog(files)
+    rows = spool.spool_rows(files)
+    summary = executive_summary(spark, root)
+    parts = [
+        _as_cells(summary, "summary", "SUMMARY", "entity", ["section_no", "entity"],
+                  ["section", "entity", "status", "offenders", "message"], per_entity=False),
+        _as_cells(storage.tablespace_capacity(t.data_files, t.free_space), "detail", "TABLESPACE",
+                  "db", [F.desc("upercent"), "tablespace_name"],
+                  ["tablespace_name", "cur_mb", "max_mb", "total_used", "total_free", "upercent"]),
+        _as_cells(recovery.recent_backups(t.backup_jobs, t.databases).filter("window_days = 4"),
+                  "detail", "BACKUP", "db", ["start_time", "session_key"],
+                  ["start_text", "end_text", "output_device_type", "input_type", "status",
+                   "time_taken_display", "input_bytes_display", "output_bytes_display"]),
+        _as_cells(recovery.standby_gap(t.databases, t.archived_log), "detail", "DATA GUARD", "db",
+                  ["thread_no"], ["db_name", "thread_no", "last_seq_primary", "last_seq_applied",
+                                  "gap"]),
+        _as_cells(objects.invalid_objects(t.objects), "detail", "INVALID OBJECTS", "db",
+                  ["owner", "object_type"], ["owner", "object_type", "object_count"]),
+        _as_cells(recovery.log_switch_matrix(t.log_history, t.databases), "detail", "LOG SWITCH",
+                  "db", ["day"], ["day", *[f"h{h:02d}" for h in range(24)]]),
+        _as_cells(spool.spool_asm(rows, cat), "detail", "ASM", "instance", ["row_no"],
+                  ["name", "state", "group_type", "total_mb", "free_mb", "req_free_mb",
+                   "usable_file_mb", "pct_used"]),
+        _as_cells(spool.spool_controlfile(rows, cat), "detail", "CONTROL FILE", "instance",
+                  ["row_no"], ["inst_id", "status", "name", "is_recovery_dest_file", "block_size",
+                               "file_size_blks"]),
+        _as_cells(fs.fs_usage(files, cat), "detail", "FS", "server", ["line_no"],
+                  ["filesystem", "size", "used", "avail", "use_pct_text", "mounted_on"]),
+        _as_cells(findings.finding_lookup(files, findings.finding_sections(files), cat)
+                  .filter("shown"), "finding", "FINDINGS", "key", ["key"],
+                  ["key", "type", "content"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_health_report(spark: SparkSession, root: str, dest: str) -> DataFrame:
+    """Write the report data partitioned by snapshot (a rerun replaces the
+    snapshots it writes) and return it as written."""
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    health_report(spark, root).write.mode("overwrite").partitionBy("snapshot_id").parquet(dest)
+    return spark.read.parquet(dest)
