@@ -137,6 +137,11 @@ def clean_annotations(annotations: DataFrame, instances: DataFrame,
             v = F.coalesce(v, F.lit("None"))
         out_cols.append(v.alias(c))
     kept = kept.select("instance", *out_cols)
+    # Columns with no value in any kept row are dropped (one aggregate row decides).
+    filled = kept.agg(*[F.count(F.when(F.length(strip_ws(F.col(c))) > 0, 1)).alias(c)
+                        for c in value_cols]).first()
+    value_cols = [c for c in value_cols if c == impact_col or filled[c] > 0]
+    kept = kept.select("instance", *value_cols)
     present = instances.select(F.col("instance_name").alias("instance")).distinct()
     empty = (present.join(kept.select("instance").distinct(), "instance", "left_anti")
              .select("instance", *[(F.lit("No issues to report.") if i == 0 else F.lit(None))
