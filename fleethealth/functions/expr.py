@@ -15,9 +15,18 @@ WS_CLASS = (r"[\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000-\u200a"
             r"\u2028\u2029\u202f\u205f\u3000]")
 
 
+#: The same characters as a plain string, for ``btrim``.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(
+    chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove Unicode white space at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Remove Unicode white space at both ends, like Python's ``str.strip()``.
+
+    ``btrim`` with an explicit character set is linear in the text; plain
+    ``trim`` would only remove spaces.
+    """
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def is_blank(c: Column) -> Column:

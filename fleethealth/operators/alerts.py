@@ -61,10 +61,11 @@ def stamp_time(stamp: Column) -> Column:
 def _numbered_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Stripped non-empty lines with ``block_no`` (rank of the governing stamp)
     and ``is_stamp``; lines before a log's first stamp have a null ``block_no``."""
-    df = (lines.select("log_path", "line_no", strip_ws(F.col("line")).alias("text"))
+    chunk = F.col("chunk") if "chunk" in lines.columns else F.floor(F.col("line_no") / chunk_lines)
+    df = (lines.select("log_path", "line_no", strip_ws(F.col("line")).alias("text"),
+                       chunk.alias("chunk"))
           .filter(F.length("text") > 0)
-          .withColumn("is_stamp", is_stamp(F.col("text")))
-          .withColumn("chunk", F.floor(F.col("line_no") / chunk_lines)))
+          .withColumn("is_stamp", is_stamp(F.col("text"))))
     w_in = (Window.partitionBy("log_path", "chunk").orderBy("line_no")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     df = df.withColumn("local_rank", F.count(F.when(F.col("is_stamp"), 1)).over(w_in))
@@ -80,9 +81,16 @@ def _numbered_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
                      F.when(block_no > 0, block_no).alias("block_no"))
 
 
-def stamp_blocks(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
+CHUNK_LINES = 1 << 16
+
+
+def stamp_blocks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Every stamp line with its block: ``block_no, stamp_line_no, stamp,
-    block_time, message, body_lines`` (blocks with no body included)."""
+    block_time, message, body_lines`` (blocks with no body included).
+
+    ``lines`` are ordered lines (one copy per line); when they carry the
+    ``chunk`` column of ``chunked_line_order`` that partitioning is reused.
+    """
     df = _numbered_lines(lines, chunk_lines).filter(F.col("block_no").isNotNull())
     body = F.when(~F.col("is_stamp"), F.struct("line_no", "text"))
     agg = df.groupBy("log_path", "block_no").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleethealth.operators import alerts as al
 from fleethealth.sources.alert_lines import alert_line_order as _line_order
+from fleethealth.sources.alert_lines import chunked_line_order
 from fleethealth.sources.exports import read_table
 
 #: Default report window of the digest (whole days, inclusive).
@@ -18,11 +19,12 @@ WINDOW_START, WINDOW_END = "2026-01-12", "2026-01-25"
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return _line_order(read_table(spark, root, "alert_lines"))
+    """Ordered lines with their chunk, partitioned for block assignment."""
+    return chunked_line_order(read_table(spark, root, "alert_lines"), al.CHUNK_LINES)
 
 
 def alert_line_order(spark: SparkSession, root: str) -> DataFrame:
-    return _lines(spark, root)
+    return _line_order(read_table(spark, root, "alert_lines"))
 
 
 def alert_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +76,6 @@ def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_shipping_lag(spark: SparkSession, root: str) -> DataFrame:
     shipped = read_table(spark, root, "alert_lines")
-    lines = _line_order(shipped)
+    lines = chunked_line_order(shipped, al.CHUNK_LINES)
     blocks = al.stamp_blocks(lines)
     return al.alert_shipping_lag(shipped, blocks, lines)

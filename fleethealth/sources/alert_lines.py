@@ -16,3 +16,20 @@ def alert_line_order(shipped: DataFrame) -> DataFrame:
     first = F.min(F.struct("shipped_at", "line", "host")).alias("c")
     return (shipped.groupBy("log_path", "line_no").agg(first)
             .select("log_path", "line_no", "c.line", "c.host", "c.shipped_at"))
+
+
+def chunked_line_order(shipped: DataFrame, chunk_lines: int) -> DataFrame:
+    """``alert_line_order`` plus ``chunk = floor(line_no / chunk_lines)``, hash
+    partitioned by ``(log_path, chunk)``.
+
+    One shuffle serves both the copy reduction and the per-chunk running
+    window that assigns lines to blocks: the aggregate on
+    ``(log_path, chunk, line_no)`` and the window on ``(log_path, chunk)`` both
+    reuse this partitioning. Copies are rare (well under 1%), so skipping the
+    map-side partial aggregate costs nothing.
+    """
+    first = F.min(F.struct("shipped_at", "line", "host")).alias("c")
+    return (shipped.withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
+            .repartition("log_path", "chunk")
+            .groupBy("log_path", "chunk", "line_no").agg(first)
+            .select("log_path", "line_no", "c.line", "c.host", "c.shipped_at", "chunk"))
