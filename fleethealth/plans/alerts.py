@@ -79,3 +79,20 @@ def alert_shipping_lag(spark: SparkSession, root: str) -> DataFrame:
     lines = chunked_line_order(shipped, al.CHUNK_LINES)
     blocks = al.stamp_blocks(lines)
     return al.alert_shipping_lag(shipped, blocks, lines)
+
+
+def write_alert_tables(spark: SparkSession, root: str, dest: str, start: str = WINDOW_START,
+                       end: str = WINDOW_END) -> None:
+    """Write the window digest (ordered by occurrences, then message) to
+    ``dest/alert_digest`` and the quarantined stamp lines to
+    ``dest/alert_bad_stamps``, from one parse of the logs."""
+    lines = _lines(spark, root)
+    blocks = al.stamp_blocks(lines).persist()
+    bodies = blocks.filter(F.col("body_lines") > 0).select(*al.BLOCK_COLS)
+    digest = al.alert_digest(al.alert_notable(al.alert_window(bodies, start, end)))
+    (digest.orderBy(F.desc("occurrences"), F.asc("message"))
+     .write.mode("overwrite").parquet(f"{dest}/alert_digest"))
+    (blocks.filter(F.col("block_time").isNull())
+     .select("log_path", F.col("stamp_line_no").alias("line_no"), "stamp", "body_lines")
+     .write.mode("overwrite").parquet(f"{dest}/alert_bad_stamps"))
+    blocks.unpersist()

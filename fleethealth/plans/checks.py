@@ -64,14 +64,13 @@ def write_health_checks(spark: SparkSession, root: str, dest: str,
         result = fn(t)
         if finished:
             result = result.filter(~F.col("snapshot_id").isin(finished))
-        out = f"{dest}/{name}"
-        result.write.mode("overwrite").partitionBy("snapshot_id").parquet(out)
-        written = spark.read.parquet(out)
-        if finished:
-            written = written.filter(~F.col("snapshot_id").isin(finished))
-        (written.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("result_rows"))
+        result = result.persist()
+        result.write.mode("overwrite").partitionBy("snapshot_id").parquet(f"{dest}/{name}")
+        # Recorded only after the write commits, so a stop in between redoes it.
+        (result.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("result_rows"))
          .select(F.lit(name).alias("check"), "snapshot_id", "result_rows")
          .write.mode("append").parquet(manifest))
+        result.unpersist()
     return _done(spark, manifest)
 
 

@@ -103,3 +103,12 @@ def test_stamp_forms(spark):
     assert got == [dt.datetime(2026, 1, 6, 14, 22, 33), dt.datetime(2026, 1, 6, 14, 22, 33),
                    dt.datetime(2026, 1, 6, 14, 22, 33), None, dt.datetime(2026, 1, 6, 14, 22, 33),
                    None, None]
+
+
+def test_written_tables(spark, case, tmp_path):
+    root = case[0]
+    plan.write_alert_tables(spark, root, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "alert_digest"))
+    assert sorted(written.collect()) == sorted(plan.alert_digest(spark, root).collect())
+    bad = spark.read.parquet(str(tmp_path / "alert_bad_stamps"))
+    assert sorted(bad.collect()) == sorted(plan.alert_bad_stamps(spark, root).collect())
