@@ -267,21 +267,25 @@ def alert_shipping_lag(shipped: DataFrame, blocks: DataFrame, lines: DataFrame,
               .select("log_path", "line_no", "block_no"))
     times = blocks.select("log_path", "block_no", "block_time").filter(
         F.col("block_time").isNotNull())
+    micros = (F.unix_micros(F.col("first_at").cast("timestamp"))
+              - F.unix_micros(F.col("block_time").cast("timestamp")))
     delays = (per_line.join(member, ["log_path", "line_no"])
               .join(times, ["log_path", "block_no"])
-              .select("host", (F.unix_timestamp(F.col("first_at").cast("timestamp"))
-                               - F.unix_timestamp(F.col("block_time").cast("timestamp")))
-                      .alias("delay")))
-    hist = delays.groupBy("host", "delay").agg(F.count(F.lit(1)).alias("n"))
+              .select("host", micros.alias("delay_us")))
+    late = delays.groupBy("host").agg(
+        F.count_if(F.col("delay_us") > late_seconds * 1_000_000).alias("late_lines"))
+    # Whole seconds, rounded down: order statistics of the floored values are
+    # the floored order statistics, so maximum and percentile stay exact.
+    hist = (delays.groupBy("host", F.floor(F.col("delay_us") / 1_000_000).alias("delay"))
+            .agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("host").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
     wt = Window.partitionBy("host")
     hist = (hist.withColumn("cum", F.sum("n").over(w))
             .withColumn("total", F.sum("n").over(wt)))
     stats = hist.groupBy("host").agg(
-        F.sum(F.when(F.col("delay") > late_seconds, F.col("n")).otherwise(0)).alias("late_lines"),
         F.max("delay").alias("max_delay_s"),
         F.min(F.when(F.col("cum") * 100 >= F.col("total") * 99, F.col("delay"))).alias(
-            "p99_delay_s"))
+            "p99_delay_s")).join(late, "host")
     return (counts.join(stats, "host", "left")
             .select("host", F.col("rows").cast("long"), "lines",
                     (F.col("rows") - F.col("lines")).cast("long").alias("resent"),

@@ -152,15 +152,16 @@ def shipping_lag(rows, blocks, member):
             h["first"][k] = r["shipped_at"]
     out = {}
     for host, h in per_host.items():
-        delays = []
+        delays, late = [], 0
         for k, first in h["first"].items():
             blk = member.get(k)
             bt = times.get(blk) if blk else None
             if bt is not None:
-                delays.append(math.floor(first.replace(microsecond=0).timestamp()
-                                         - bt.timestamp()))
+                exact = (first - bt).total_seconds()
+                late += exact > 3600
+                delays.append(math.floor(exact))
         delays.sort()
         p99 = delays[math.ceil(0.99 * len(delays)) - 1] if delays else None
         out[host] = (h["rows"], len(h["first"]), h["rows"] - len(h["first"]),
-                     sum(1 for d in delays if d > 3600), max(delays) if delays else None, p99)
+                     late, max(delays) if delays else None, p99)
     return out

@@ -12,7 +12,7 @@ CHECKED = [
     "log_switch_matrix", "log_switch_peak_hours", "blocked_sessions", "inactive_sessions",
     "session_logon", "backup_duration_stats", "standby_lag_trend", "segment_top_growers",
     "invalid_object_changes", "fleet_storage_rollup", "backup_failure_streaks",
-    "tablespace_days_to_full",
+    "tablespace_days_to_full", "archive_rate_anomaly", "tablespace_heat", "log_switch_heat",
 ]
 
 
