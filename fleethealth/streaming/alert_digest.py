@@ -64,7 +64,9 @@ def digest_batch(store: str, buckets: int):
         touched = [r.bucket for r in new.select("bucket").distinct().collect()]
         if not touched:
             return
-        new.write.mode("append").partitionBy("bucket").parquet(f"{store}/lines")
+        # One writer per bucket: no small-file explosion in the line store.
+        new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(
+            f"{store}/lines")
         raw = spark.read.parquet(f"{store}/lines").filter(F.col("bucket").isin(touched))
         lines = alert_line_order(raw.drop("bucket"))
         digest = running_digest(lines).withColumn("bucket", bucket_of(F.col("log_path"), buckets))
@@ -73,8 +75,8 @@ def digest_batch(store: str, buckets: int):
         markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
             *[F.lit(None).cast(digest.schema[c].dataType).alias(c) for c in DIGEST_COLS],
             "bucket")
-        (digest.unionByName(markers).write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{store}/digest"))
+        (digest.unionByName(markers).repartition("bucket").write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{store}/digest"))
     return run
 
 

@@ -34,7 +34,8 @@ def ingest_batch(store: str):
         touched = [r.snapshot_id for r in entries.select("snapshot_id").distinct().collect()]
         if not touched:
             return
-        entries.write.mode("append").partitionBy("snapshot_id").parquet(f"{store}/entries")
+        (entries.repartition("snapshot_id").write.mode("append").partitionBy("snapshot_id")
+         .parquet(f"{store}/entries"))
         allr = spark.read.parquet(f"{store}/entries").filter(F.col("snapshot_id").isin(touched))
         first = Window.partitionBy("file_path").orderBy("batch_id")
         one = (allr.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1)
@@ -44,8 +45,8 @@ def ingest_batch(store: str):
         cat = one.withColumn("selected", F.when(F.col("kind") == "awr",
                                                 F.row_number().over(pick) == 1)
                              .otherwise(F.lit(True)))
-        cat.select(*CATALOG_COLS).write.mode("overwrite").partitionBy("snapshot_id").parquet(
-            f"{store}/catalog")
+        (cat.select(*CATALOG_COLS).repartition("snapshot_id").write.mode("overwrite")
+         .partitionBy("snapshot_id").parquet(f"{store}/catalog"))
     return run
 
 
