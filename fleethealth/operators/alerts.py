@@ -229,17 +229,31 @@ def alert_distinct_codes_approx(events: DataFrame, hosts: DataFrame, rsd: float
 
 def alert_incidents(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Notable blocks of a log grouped into incidents split by quiet gaps longer
-    than ``gap_minutes``."""
-    timed = events.filter(F.col("block_time").isNotNull())
-    w = Window.partitionBy("log_path").orderBy("block_time", "block_no")
-    prev = F.lag("block_time").over(w)
-    starts = (F.when(prev.isNull(), 1)
-              .when(F.col("block_time") > prev + F.make_dt_interval(F.lit(0), F.lit(0),
-                                                                    F.lit(gap_minutes)), 1)
-              .otherwise(0))
-    df = (timed.withColumn("_start", starts)
-          .withColumn("incident_no", F.sum("_start").over(
-              w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    than ``gap_minutes``.
+
+    Windows run per log and day, so a log with a huge share of notable blocks
+    still spreads over many tasks; the previous block time and the number of
+    incidents begun on earlier days are carried in from one-row-per-day
+    summaries.
+    """
+    timed = (events.filter(F.col("block_time").isNotNull())
+             .withColumn("_day", F.to_date("block_time")))
+    w_in = Window.partitionBy("log_path", "_day").orderBy("block_time", "block_no")
+    run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("log_path").orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    last = (timed.groupBy("log_path", "_day").agg(F.max("block_time").alias("_last"))
+            .select("log_path", "_day", F.max("_last").over(before).alias("_carry_time")))
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    prev = F.coalesce(F.lag("block_time").over(w_in), F.col("_carry_time"))
+    flagged = (timed.join(last, ["log_path", "_day"])
+               .withColumn("_start", F.when(prev.isNull() | (F.col("block_time") > prev + gap), 1)
+                           .otherwise(0)))
+    starts = (flagged.groupBy("log_path", "_day").agg(F.sum("_start").alias("_n"))
+              .select("log_path", "_day",
+                      F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry_n")))
+    df = (flagged.join(starts, ["log_path", "_day"])
+          .withColumn("incident_no", F.col("_carry_n") + F.sum("_start").over(run))
           .withColumn("_codes", ora_codes(F.col("message"))))
     return df.groupBy("log_path", "incident_no").agg(
         F.min("block_time").alias("start_time"), F.max("block_time").alias("end_time"),

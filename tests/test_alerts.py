@@ -112,3 +112,17 @@ def test_written_tables(spark, case, tmp_path):
     assert sorted(written.collect()) == sorted(plan.alert_digest(spark, root).collect())
     bad = spark.read.parquet(str(tmp_path / "alert_bad_stamps"))
     assert sorted(bad.collect()) == sorted(plan.alert_bad_stamps(spark, root).collect())
+
+
+def test_incident_crosses_midnight(spark):
+    # Made-up notable blocks: 23:55 and 00:03 next day are one incident; 00:20 starts another.
+    rows = [("L", 1, dt.datetime(2026, 1, 5, 23, 55), "ORA-1 x"),
+            ("L", 2, dt.datetime(2026, 1, 6, 0, 3), "ORA-2 y"),
+            ("L", 3, dt.datetime(2026, 1, 6, 0, 20), "WARNING z"),
+            ("L", 4, dt.datetime(2026, 1, 8, 0, 21), "WARNING z")]
+    df = spark.createDataFrame(rows, "log_path string, block_no bigint, block_time timestamp_ntz, "
+                                     "message string")
+    got = sorted((r.incident_no, r.blocks, tuple(r.codes), r.first_message)
+                 for r in al.alert_incidents(df).collect())
+    assert got == [(1, 2, ("ORA-1", "ORA-2"), "ORA-1 x"), (2, 1, (), "WARNING z"),
+                   (3, 1, (), "WARNING z")]
