@@ -79,3 +79,43 @@ def test_awr_grid(spark, case):
                 want[(path, i)] = row
     got = {(r.file_path, r.row_no): list(r.cells) for r in plan.awr_grid(spark, root).collect()}
     assert got == want
+
+
+def test_extract_status(spark, case, tmp_path):
+    from fleethealth.plans import extract
+    root, files, cat = case
+    expected_spools = ["tablespace_2.txt", "check_backup.txt", "invalid_objects.txt",
+                       "check_if_sync.txt", "ASM.txt", "controlfile.txt", "dba_data_files.txt",
+                       "dba_segments.txt"]
+    by_folder = {}
+    for path, c in cat.items():
+        by_folder.setdefault((c["site"], c["snapshot_id"], c["server"], c["instance"]), {})[
+            path.split("/")[-1]] = path
+    want = {}
+    for (site, snap, server, inst), names in by_folder.items():
+        if inst is not None and any(n.endswith(".txt") for n in names):
+            for n in expected_spools:
+                text = files.get(names.get(n)) if n in names else None
+                rows = 0
+                if text is not None:
+                    layout, parsed = ref.parse_spool(text)
+                    rows = len(parsed)
+                    toks = text.split()
+                    if (not layout and n.startswith("dba_") and "no rows selected" not in text
+                            and len(toks) == 1):
+                        try:
+                            float(toks[0].replace(",", ""))
+                            rows = 1
+                        except ValueError:
+                            pass
+                want[(site, snap, server, inst, n[:-4].lower())] = rows or None
+    servers = {(c["site"], c["snapshot_id"], c["server"]) for c in cat.values() if c["server"]}
+    for site, snap, server in servers:
+        fs_path = next((p for p, c in cat.items() if c["kind"] == "fs" and
+                        (c["site"], c["snapshot_id"], c["server"]) == (site, snap, server)), None)
+        n = len(ref.fs_rows(files[fs_path])) if fs_path else 0
+        want[(site, snap, server, None, "fs")] = n or None
+    out = extract.write_bundle_extract(spark, root, str(tmp_path / "x")).collect()
+    got = {(r.site, r.snapshot_id, r.server, r.instance, r.kind): r.row_count for r in out}
+    assert got == want
+    assert all((r.status is None) == (r.row_count is not None) for r in out)
