@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleethealth.functions.expr import strip_ws
+from fleethealth.sources.alert_lines import chunk_of
 
 ISO_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 LEGACY_STAMP = r"^(\p{L}{3}) (\p{L}{3})  ?([0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([0-9]{4})"
@@ -61,7 +62,7 @@ def stamp_time(stamp: Column) -> Column:
 def _numbered_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Stripped non-empty lines with ``block_no`` (rank of the governing stamp)
     and ``is_stamp``; lines before a log's first stamp have a null ``block_no``."""
-    chunk = F.col("chunk") if "chunk" in lines.columns else F.floor(F.col("line_no") / chunk_lines)
+    chunk = F.col("chunk") if "chunk" in lines.columns else chunk_of(F.col("line_no"), chunk_lines)
     df = (lines.select("log_path", "line_no", strip_ws(F.col("line")).alias("text"),
                        chunk.alias("chunk"))
           .filter(F.length("text") > 0)

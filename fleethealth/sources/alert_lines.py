@@ -18,6 +18,13 @@ def alert_line_order(shipped: DataFrame) -> DataFrame:
             .select("log_path", "line_no", "c.line", "c.host", "c.shipped_at"))
 
 
+def chunk_of(line_no: F.Column, chunk_lines: int) -> F.Column:
+    """Chunk number of a line. Never null, so joins on it infer no extra
+    null filters, and the plans that read the same lines twice (lines and
+    their per-chunk summary) share one scan and one shuffle."""
+    return F.coalesce(F.floor(line_no / chunk_lines), F.lit(-1).cast("long"))
+
+
 def chunked_line_order(shipped: DataFrame, chunk_lines: int) -> DataFrame:
     """``alert_line_order`` plus ``chunk = floor(line_no / chunk_lines)``, hash
     partitioned by ``(log_path, chunk)``.
@@ -29,7 +36,7 @@ def chunked_line_order(shipped: DataFrame, chunk_lines: int) -> DataFrame:
     map-side partial aggregate costs nothing.
     """
     first = F.min(F.struct("shipped_at", "line", "host")).alias("c")
-    return (shipped.withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
+    return (shipped.withColumn("chunk", chunk_of(F.col("line_no"), chunk_lines))
             .repartition("log_path", "chunk")
             .groupBy("log_path", "chunk", "line_no").agg(first)
             .select("log_path", "line_no", "c.line", "c.host", "c.shipped_at", "chunk"))
