@@ -276,33 +276,34 @@ def alert_shipping_lag(shipped: DataFrame, blocks: DataFrame, lines: DataFrame,
     """
     per_line = (shipped.groupBy("host", "log_path", "line_no")
                 .agg(F.count(F.lit(1)).alias("copies"), F.min("shipped_at").alias("first_at")))
-    counts = per_line.groupBy("host").agg(F.sum("copies").alias("rows"),
-                                          F.count(F.lit(1)).alias("lines"))
     member = (_numbered_lines(lines, chunk_lines).filter(F.col("block_no").isNotNull())
               .select("log_path", "line_no", "block_no"))
     times = blocks.select("log_path", "block_no", "block_time").filter(
         F.col("block_time").isNotNull())
     micros = (F.unix_micros(F.col("first_at").cast("timestamp"))
               - F.unix_micros(F.col("block_time").cast("timestamp")))
-    delays = (per_line.join(member, ["log_path", "line_no"])
-              .join(times, ["log_path", "block_no"])
-              .select("host", micros.alias("delay_us")))
-    late = delays.groupBy("host").agg(
-        F.count_if(F.col("delay_us") > late_seconds * 1_000_000).alias("late_lines"))
-    # Whole seconds, rounded down: order statistics of the floored values are
-    # the floored order statistics, so maximum and percentile stay exact.
-    hist = (delays.groupBy("host", F.floor(F.col("delay_us") / 1_000_000).alias("delay"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    # Left joins keep every line of every host, so the counts and the delays
+    # below read one shared per-line aggregate (one scan, one shuffle).
+    joined = (per_line.join(member, ["log_path", "line_no"], "left")
+              .join(times, ["log_path", "block_no"], "left")
+              .select("host", "copies", micros.alias("delay_us")))
+    # One histogram row per host and whole-second delay (null: no timed
+    # block), carrying copies, lines and exact late counts; every per-host
+    # figure is a sum or an order statistic over it. Whole seconds are rounded
+    # down, so maximum and percentile of the floored values are the floored
+    # exact ones; the late test uses the exact microsecond delay.
+    hist = (joined.groupBy("host", F.floor(F.col("delay_us") / 1_000_000).alias("delay"))
+            .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("delay_us") > late_seconds * 1_000_000).alias("late")))
+    timed = F.when(F.col("delay").isNotNull(), F.col("lines")).otherwise(0)
     w = Window.partitionBy("host").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
     wt = Window.partitionBy("host")
-    hist = (hist.withColumn("cum", F.sum("n").over(w))
-            .withColumn("total", F.sum("n").over(wt)))
-    stats = hist.groupBy("host").agg(
-        F.max("delay").alias("max_delay_s"),
-        F.min(F.when(F.col("cum") * 100 >= F.col("total") * 99, F.col("delay"))).alias(
-            "p99_delay_s")).join(late, "host")
-    return (counts.join(stats, "host", "left")
-            .select("host", F.col("rows").cast("long"), "lines",
-                    (F.col("rows") - F.col("lines")).cast("long").alias("resent"),
-                    F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"),
-                    F.col("max_delay_s").cast("long"), F.col("p99_delay_s").cast("long")))
+    hist = (hist.withColumn("cum", F.sum(timed).over(w))
+            .withColumn("total", F.sum(timed).over(wt)))
+    p99 = F.min(F.when(F.col("delay").isNotNull() & (F.col("cum") * 100 >= F.col("total") * 99),
+                       F.col("delay")))
+    return hist.groupBy("host").agg(
+        F.sum("rows").cast("long").alias("rows"), F.sum("lines").cast("long").alias("lines"),
+        (F.sum("rows") - F.sum("lines")).cast("long").alias("resent"),
+        F.sum("late").cast("long").alias("late_lines"),
+        F.max("delay").cast("long").alias("max_delay_s"), p99.cast("long").alias("p99_delay_s"))
