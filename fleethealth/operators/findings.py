@@ -78,18 +78,20 @@ def finding_lookup(files: DataFrame, sections: DataFrame, snapshots: DataFrame,
                 .select(F.element_at(parts, 1).alias("site"),
                         F.substring_index(F.element_at(parts, 2), "_", 1).alias("snapshot_id"))
                 .distinct().withColumn("_own", F.lit(True)))
+    key_list = F.array(*[F.lit(k) for k in keys])
+    # The template's presence, as one row per report key, joins on the key.
     template_doc = (files.filter(F.col("file_path") == TEMPLATE_PATH)
-                    .select(F.lit(1).alias("_one"), F.lit(True).alias("_tmpl")).distinct())
+                    .select(F.explode(key_list).alias("key")).distinct()
+                    .withColumn("_tmpl", F.lit(True)))
     key_df = (snapshots.select("site", "snapshot_id").distinct()
-              .withColumn("key", F.explode(F.array(*[F.lit(k) for k in keys])))
-              .withColumn("_one", F.lit(1)))
+              .withColumn("key", F.explode(key_list)))
     own = sections.filter(F.col("source") == "snapshot").select(
         "site", "snapshot_id", "key", F.col("type").alias("o_type"),
         F.col("content").alias("o_content"))
     tmpl = sections.filter(F.col("source") == "template").select(
         "key", F.col("type").alias("t_type"), F.col("content").alias("t_content"))
     df = (key_df.join(own_docs, ["site", "snapshot_id"], "left")
-          .join(template_doc, "_one", "left")
+          .join(template_doc, "key", "left")
           .join(own, ["site", "snapshot_id", "key"], "left")
           .join(tmpl, "key", "left"))
     uses_own = F.col("_own").isNotNull()

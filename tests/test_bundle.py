@@ -119,3 +119,26 @@ def test_extract_status(spark, case, tmp_path):
     got = {(r.site, r.snapshot_id, r.server, r.instance, r.kind): r.row_count for r in out}
     assert got == want
     assert all((r.status is None) == (r.row_count is not None) for r in out)
+
+
+def test_finding_lookup(spark, case):
+    root, files, cat = case
+    keys = ["readme", "summary", "db_size", "tablespace", "control_file", "rman_backup",
+            "data_guard", "invalid_objects", "log_switch", "asm", "fs_util", "crs", "lstnr",
+            "awr_1", "awr_2"]
+    template = files.get("templates/findings_template.md")
+    want = {}
+    for site, snap in {(c["site"], c["snapshot_id"]) for c in cat.values()}:
+        own = f"{site}/{snap}_healthcheck_19C/findings.md"
+        doc = files.get(own) if own in files else template
+        secs = ref.sections(doc) if doc is not None else None
+        for k in keys:
+            if secs is None:
+                want[(site, snap, k)] = ("note", "*(Document not found)*", True)
+            elif k in secs:
+                want[(site, snap, k)] = (secs[k][0], secs[k][1], True)
+            else:
+                want[(site, snap, k)] = ("note", "*(No findings recorded)*", False)
+    got = {(r.site, r.snapshot_id, r.key): (r.type, r.content, r.shown)
+           for r in plan.finding_lookup(spark, root).collect()}
+    assert got == want
