@@ -307,3 +307,24 @@ def alert_shipping_lag(shipped: DataFrame, blocks: DataFrame, lines: DataFrame,
         (F.sum("rows") - F.sum("lines")).cast("long").alias("resent"),
         F.sum("late").cast("long").alias("late_lines"),
         F.max("delay").cast("long").alias("max_delay_s"), p99.cast("long").alias("p99_delay_s"))
+
+
+def alert_error_trend(events: DataFrame) -> DataFrame:
+    """Notable blocks per database, week (Monday) and error code against the
+    previous week: ``new`` (none the week before), ``rising``, ``falling`` or
+    ``steady``. Blocks without a code count under a null code."""
+    daily = alert_ora_daily(events)
+    weekly = (daily.groupBy("db", F.date_trunc("week", F.col("day")).cast("date").alias("week"),
+                            "code")
+              .agg(F.sum("blocks").alias("blocks")))
+    prev = weekly.select(F.col("db").alias("p_db"), F.date_add("week", 7).alias("p_week"),
+                         F.col("code").alias("p_code"), F.col("blocks").alias("prev_blocks"))
+    key = [F.col("db") == F.col("p_db"), F.col("week") == F.col("p_week"),
+           F.col("code").eqNullSafe(F.col("p_code"))]
+    df = weekly.join(prev, key, "left").select(
+        "db", "week", "code", F.col("blocks").cast("long"),
+        F.coalesce(F.col("prev_blocks"), F.lit(0)).cast("long").alias("prev_blocks"))
+    trend = (F.when(F.col("prev_blocks") == 0, "new")
+             .when(F.col("blocks") > F.col("prev_blocks"), "rising")
+             .when(F.col("blocks") < F.col("prev_blocks"), "falling").otherwise("steady"))
+    return df.withColumn("trend", trend)

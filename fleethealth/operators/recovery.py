@@ -208,3 +208,29 @@ def database_role_label(databases: DataFrame, labels: dict[str, str]) -> DataFra
     return names.select(*K, "name", label.alias("role_label"),
                         F.concat(label, F.lit("_instance_archivelogswitch_19c.csv")).alias(
                             "report_file"))
+
+
+def backup_recency(backup_jobs: DataFrame, databases: DataFrame) -> DataFrame:
+    """Per database, snapshot and input type: the end of the last job that
+    completed (status exactly ``COMPLETED``) by collection time, hours since
+    then, and how many jobs started after it (retries and failures since the
+    last success). Input types with no success in the export have null times
+    and count every job."""
+    jobs = backup_jobs.join(collection_times(databases), K, "inner").filter(
+        F.col("start_time") <= F.col("as_of"))
+    ok = (F.col("status") == "COMPLETED") & F.col("end_time").isNotNull() & (
+        F.col("end_time") <= F.col("as_of"))
+    last = jobs.groupBy(*K, "input_type").agg(
+        F.max("as_of").alias("as_of"),
+        F.max(F.when(ok, F.col("end_time"))).alias("last_success_end"),
+        F.max(F.when(ok, F.col("start_time"))).alias("_last_start"),
+        F.count(F.lit(1)).alias("_jobs"))
+    after = (jobs.join(last.select(*K, "input_type", "_last_start"), [*K, "input_type"])
+             .groupBy(*K, "input_type").agg(F.count_if(
+                 F.col("_last_start").isNull() | (F.col("start_time") > F.col("_last_start")))
+                 .alias("attempts_since_success")))
+    hours = (F.unix_micros(F.col("as_of").cast("timestamp"))
+             - F.unix_micros(F.col("last_success_end").cast("timestamp"))) / 3.6e9
+    return last.join(after, [*K, "input_type"]).select(
+        *K, "input_type", "last_success_end", F.round(hours, 2).alias("hours_since_success"),
+        F.col("attempts_since_success").cast("long"))

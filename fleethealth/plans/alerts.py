@@ -96,3 +96,7 @@ def write_alert_tables(spark: SparkSession, root: str, dest: str, start: str = W
      .select("log_path", F.col("stamp_line_no").alias("line_no"), "stamp", "body_lines")
      .write.mode("overwrite").parquet(f"{dest}/alert_bad_stamps"))
     blocks.unpersist()
+
+
+def alert_error_trend(spark: SparkSession, root: str) -> DataFrame:
+    return al.alert_error_trend(alert_notable(spark, root))

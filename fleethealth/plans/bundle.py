@@ -98,3 +98,8 @@ def finding_lookup(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
     return findings.finding_lookup(files, findings.finding_sections(files),
                                    bd.bundle_catalog(files))
+
+
+def awr_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    files = _files(spark, root)
+    return awr.awr_load_profile(files, bd.bundle_catalog(files))

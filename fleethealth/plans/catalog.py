@@ -152,3 +152,8 @@ def log_switch_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 def database_role_label(spark: SparkSession, root: str,
                         labels: dict[str, str] | None = None) -> DataFrame:
     return rec.database_role_label(Tables(spark, root).databases, labels or {})
+
+
+def backup_recency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rec.backup_recency(t.backup_jobs, t.databases)

@@ -126,3 +126,19 @@ def test_incident_crosses_midnight(spark):
                  for r in al.alert_incidents(df).collect())
     assert got == [(1, 2, ("ORA-1", "ORA-2"), "ORA-1 x"), (2, 1, (), "WARNING z"),
                    (3, 1, (), "WARNING z")]
+
+
+def test_error_trend(spark, case):
+    root, _, _, blocks, _ = case
+    import collections
+    weekly = collections.Counter()
+    for (db, day, code), (n, _) in ref.ora_daily(blocks).items():
+        weekly[(db, day - dt.timedelta(days=day.weekday()), code)] += n
+    want = {}
+    for (db, week, code), n in weekly.items():
+        p = weekly.get((db, week - dt.timedelta(days=7), code), 0)
+        t = "new" if p == 0 else "rising" if n > p else "falling" if n < p else "steady"
+        want[(db, week, code)] = (n, p, t)
+    got = {(r.db, r.week, r.code): (r.blocks, r.prev_blocks, r.trend)
+           for r in plan.alert_error_trend(spark, root).collect()}
+    assert got == want

@@ -142,3 +142,16 @@ def test_finding_lookup(spark, case):
     got = {(r.site, r.snapshot_id, r.key): (r.type, r.content, r.shown)
            for r in plan.finding_lookup(spark, root).collect()}
     assert got == want
+
+
+def test_awr_load_profile(spark, case):
+    root, files, cat = case
+    want = {}
+    for path, c in cat.items():
+        if c["kind"] == "awr" and c["selected"]:
+            for n, metric, ps, pt in ref.load_profile(files[path]):
+                want[(c["snapshot_id"], c["server"], c["instance"], n)] = (metric, ps, pt)
+    got = {(r.snapshot_id, r.server, r.instance, r.row_no): (r.metric, r.per_second,
+                                                              r.per_transaction)
+           for r in plan.awr_load_profile(spark, root).collect()}
+    assert got == want
