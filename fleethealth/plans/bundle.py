@@ -103,3 +103,8 @@ def finding_lookup(spark: SparkSession, root: str) -> DataFrame:
 def awr_load_profile(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
     return awr.awr_load_profile(files, bd.bundle_catalog(files))
+
+
+def awr_top_waits(spark: SparkSession, root: str) -> DataFrame:
+    files = _files(spark, root)
+    return awr.awr_top_waits(files, bd.bundle_catalog(files))

@@ -155,3 +155,17 @@ def test_awr_load_profile(spark, case):
                                                               r.per_transaction)
            for r in plan.awr_load_profile(spark, root).collect()}
     assert got == want
+
+
+def test_awr_top_waits(spark, case):
+    root, files, cat = case
+    want = {}
+    for path, c in cat.items():
+        if c["kind"] == "awr" and c["selected"]:
+            for n, *vals in ref.top_waits(files[path]):
+                want[(c["snapshot_id"], c["server"], c["instance"], n)] = tuple(vals)
+    got = {(r.snapshot_id, r.server, r.instance, r.row_no): (r.event, r.waits, r.total_wait_s,
+                                                              r.avg_wait_ms, r.pct_db_time,
+                                                              r.wait_class)
+           for r in plan.awr_top_waits(spark, root).collect()}
+    assert got == want
