@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleethealth.functions.expr import is_blank, round_div, strip_ws, to_double, to_long
-from fleethealth.sources.bundle import CAPTURE_KINDS, FOLDER, file_lines, file_name
+from fleethealth.sources.bundle import FOLDER, file_lines, file_name
 
 RULER = r"^[ \t-]*-[ \t-]*$"
 
