@@ -50,14 +50,17 @@ def to_double(text: Column) -> Column:
 def round_div(num: Column, den: Column) -> Column:
     """``round(num / den)`` half away from zero, exactly, for integer inputs.
 
-    Null when ``den`` is 0 or null. Avoids double or scaled-decimal
-    intermediates, so a quotient of exactly x.5 always rounds outward.
+    Null when ``den`` is 0 or null. The rounded magnitude is the integer
+    quotient ``(2|num| + |den|) div (2|den|)``, taken as an exact multiple (the
+    remainder is subtracted first), so no double or scaled-decimal
+    intermediate can push a quotient just below x.5 across it.
     """
     n, d = num.cast("long"), den.cast("long")
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    mag = (F.abs(n) * 2 + F.abs(d)).cast("decimal(38,0)") / (F.abs(d) * 2).cast("decimal(38,0)")
-    return F.when((d == 0) | d.isNull(), F.lit(None).cast("long")).otherwise(
-        (F.floor(mag) * sign).cast("long"))
+    top = (F.abs(n) * 2 + F.abs(d)).cast("decimal(38,0)")
+    bottom = (F.abs(d) * 2).cast("decimal(38,0)")
+    quotient = ((top - F.pmod(top, bottom)) / bottom).cast("long")
+    return F.when((d == 0) | d.isNull(), F.lit(None).cast("long")).otherwise(quotient * sign)
 
 
 def fixed(x: Column, places: int) -> Column:

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 AWR_NAME = r"^awrrpt_([0-9]+)_([0-9]+)_([0-9]+)\.html$"
-#: Host captures carried through as text; they are not SQL*Plus spools.
-CAPTURE_KINDS = ("fs", "top", "lstnr", "crs")
 FOLDER = ["site", "snapshot_id", "server", "instance"]
 
 
