@@ -2,7 +2,8 @@
 
 Findings are Markdown split into sections by ``TYPE: key`` delimiters (tip,
 note, important, warning, caution). The delimiter is not anchored, so prose
-such as ``note: see`` also starts a section, as in the report it feeds.
+such as ``note: see`` also starts a section; analysts keep that in mind when
+writing prose.
 """
 
 from __future__ import annotations

@@ -73,8 +73,8 @@ def tablespace_over_allocated(data_files: DataFrame, free_space: DataFrame,
                               pct: float = 80.0) -> DataFrame:
     """Tablespaces whose files are at least ``pct`` percent used by current size.
 
-    A tablespace with no free extents has a null percentage and is left out,
-    as a completely full tablespace is in the original check.
+    A tablespace with no free extents has a null percentage and is left out:
+    the check reports only tablespaces whose free space was measured.
     """
     total = data_files.groupBy(*K, "tablespace_name").agg(
         (F.sum("bytes") / MB).alias("total_mb"))

@@ -55,9 +55,9 @@ def redo_log_members(log: DataFrame, logfile: DataFrame, per_instance: bool = Fa
     """Member files per instance and group with thread, sequence, archived flag,
     status, type, member name and size in MB.
 
-    The cluster views are joined on the group number only, as the original
-    check does, so on a cluster each member repeats per instance;
-    ``per_instance=True`` also matches the instance.
+    By default the cluster views are joined on the group number only, so on
+    a cluster each member repeats per instance (the long-standing report
+    layout); ``per_instance=True`` also matches the instance.
     """
     keys = [*K, "group_no"] + (["inst_id"] if per_instance else [])
     lf = logfile.select(*keys, "type", "member")
