@@ -56,7 +56,9 @@ def stamp_time(stamp: Column) -> Column:
         F.regexp_extract(stamp, LEGACY_STAMP, 4))
     text = (F.when(stamp.rlike(ISO_STAMP), iso)
             .when(stamp.rlike(LEGACY_STRICT) & (month_no > 0), legacy))
-    return text.try_cast("timestamp_ntz")
+    # Year 0 exists in Spark's proleptic calendar but is not a real date.
+    return F.when(~F.substring(text, 1, 4).eqNullSafe(F.lit("0000")),
+                  text.try_cast("timestamp_ntz"))
 
 
 def _numbered_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:

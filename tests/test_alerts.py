@@ -98,11 +98,12 @@ def test_stamp_forms(spark):
     df = spark.createDataFrame([
         ("2026-01-06T14:22:33.123456+08:00",), ("2026-01-06T14:22:33Z",),
         ("Tue Jan  6 14:22:33 2026",), ("Fri Feb 30 01:00:00 2026",), ("Tue Jan 6 14:22:33 2026",),
-        ("2026-02-30T10:00:00",), ("xTue Jan  6 14:22:33 2026",)], "s string")
+        ("2026-02-30T10:00:00",), ("xTue Jan  6 14:22:33 2026",), ("0000-01-06T10:00:00",),
+        ("Tue Jan  6 14:22:33 0000",), ("2026-01-06T10:00:60",)], "s string")
     got = [r.t for r in df.select(al.stamp_time(df.s).alias("t")).collect()]
     assert got == [dt.datetime(2026, 1, 6, 14, 22, 33), dt.datetime(2026, 1, 6, 14, 22, 33),
                    dt.datetime(2026, 1, 6, 14, 22, 33), None, dt.datetime(2026, 1, 6, 14, 22, 33),
-                   None, None]
+                   None, None, None, None, None]
 
 
 def test_written_tables(spark, case, tmp_path):
