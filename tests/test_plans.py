@@ -15,7 +15,8 @@ JOBS = {m.__name__.split(".")[-1] + "." + n: getattr(m, n)
         and list(inspect.signature(getattr(m, n)).parameters)[:2] == ["spark", "root"]
         and not n.startswith("write_")}
 PYTHON_OK = {"catalog.log_switch_profile_clusters", "bundle.awr_cells", "bundle.awr_grid",
-             "bundle.awr_blocks", "report.health_report"}
+             "bundle.awr_blocks", "bundle.awr_load_profile", "bundle.awr_top_waits",
+             "report.health_report"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
