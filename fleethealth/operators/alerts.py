@@ -282,8 +282,8 @@ def alert_shipping_lag(shipped: DataFrame, blocks: DataFrame, lines: DataFrame,
               .select("log_path", "line_no", "block_no"))
     times = blocks.select("log_path", "block_no", "block_time").filter(
         F.col("block_time").isNotNull())
-    micros = (F.unix_micros(F.col("first_at").cast("timestamp"))
-              - F.unix_micros(F.col("block_time").cast("timestamp")))
+    # Wall-clock difference of two zone-less times (no session-zone cast).
+    micros = F.timestamp_diff("MICROSECOND", F.col("block_time"), F.col("first_at"))
     # Left joins keep every line of every host, so the counts and the delays
     # below read one shared per-line aggregate (one scan, one shuffle).
     joined = (per_line.join(member, ["log_path", "line_no"], "left")

@@ -229,8 +229,7 @@ def backup_recency(backup_jobs: DataFrame, databases: DataFrame) -> DataFrame:
              .groupBy(*K, "input_type").agg(F.count_if(
                  F.col("_last_start").isNull() | (F.col("start_time") > F.col("_last_start")))
                  .alias("attempts_since_success")))
-    hours = (F.unix_micros(F.col("as_of").cast("timestamp"))
-             - F.unix_micros(F.col("last_success_end").cast("timestamp"))) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", F.col("last_success_end"), F.col("as_of")) / 3.6e9
     return last.join(after, [*K, "input_type"]).select(
         *K, "input_type", "last_success_end", F.round(hours, 2).alias("hours_since_success"),
         F.col("attempts_since_success").cast("long"))

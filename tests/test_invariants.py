@@ -47,3 +47,17 @@ def test_other_databases_do_not_change_rows(spark, sf001, one_db, name):
     full = sorted(r for r in job(spark, sf001).collect() if r.db == keep)
     alone = sorted(job(spark, root).collect())
     assert full == alone and alone
+
+
+@pytest.mark.parametrize("job", [alerts.alert_shipping_lag, catalog.backup_recency,
+                                 catalog.recent_backups, alerts.alert_digest,
+                                 catalog.log_switch_matrix])
+def test_session_time_zone_does_not_matter(spark, sf001, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = sorted(job(spark, sf001).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = sorted(job(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
