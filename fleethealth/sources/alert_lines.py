@@ -26,17 +26,16 @@ def chunk_of(line_no: F.Column, chunk_lines: int) -> F.Column:
 
 
 def chunked_line_order(shipped: DataFrame, chunk_lines: int) -> DataFrame:
-    """``alert_line_order`` plus ``chunk = floor(line_no / chunk_lines)``, hash
-    partitioned by ``(log_path, chunk)``.
-
-    One shuffle serves both the copy reduction and the per-chunk running
-    window that assigns lines to blocks: the aggregate on
-    ``(log_path, chunk, line_no)`` and the window on ``(log_path, chunk)`` both
-    reuse this partitioning. Copies are rare (well under 1%), so skipping the
-    map-side partial aggregate costs nothing.
+    """``alert_line_order`` plus ``chunk``, hash partitioned by ``(log_path, chunk)``.
+
+    Copies collapse first in an aggregate with map-side combine, so even a
+    line resent millions of times leaves each map task as one row; the
+    deduplicated lines are then clustered by chunk for the running window that
+    assigns lines to blocks, and that one exchange is shared by the window and
+    the per-chunk summary.
     """
     first = F.min(F.struct("shipped_at", "line", "host")).alias("c")
-    return (shipped.withColumn("chunk", chunk_of(F.col("line_no"), chunk_lines))
+    return (shipped.groupBy("log_path", "line_no").agg(first)
+            .withColumn("chunk", chunk_of(F.col("line_no"), chunk_lines))
             .repartition("log_path", "chunk")
-            .groupBy("log_path", "chunk", "line_no").agg(first)
             .select("log_path", "line_no", "c.line", "c.host", "c.shipped_at", "chunk"))
