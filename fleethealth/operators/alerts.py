@@ -234,13 +234,13 @@ def alert_incidents(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Notable blocks of a log grouped into incidents split by quiet gaps longer
     than ``gap_minutes``.
 
-    Windows run per log and day, so a log with a huge share of notable blocks
-    still spreads over many tasks; the previous block time and the number of
-    incidents begun on earlier days are carried in from one-row-per-day
-    summaries.
+    Windows run per log and hour, so a log with a huge share of notable
+    blocks still spreads over many tasks; the previous block time and the
+    number of incidents begun in earlier hours are carried in from
+    one-row-per-hour summaries.
     """
     timed = (events.filter(F.col("block_time").isNotNull())
-             .withColumn("_day", F.to_date("block_time")))
+             .withColumn("_day", F.date_trunc("hour", F.col("block_time"))))
     w_in = Window.partitionBy("log_path", "_day").orderBy("block_time", "block_no")
     run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("log_path").orderBy("_day").rowsBetween(
