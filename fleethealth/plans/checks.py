@@ -1,5 +1,8 @@
 """All catalog health checks written per snapshot, restartable.
 
+Checks that compare with the previous snapshot compute over every snapshot and
+are filtered to the pending ones afterwards, so a restart never changes them.
+
 Each check's result is written under ``dest/<check>`` partitioned by
 ``snapshot_id`` (dynamic overwrite). A manifest records which snapshots each
 check has finished; a rerun after a stop computes only the missing
@@ -9,6 +12,7 @@ check has finished; a rerun after a stop computes only the missing
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from fleethealth.operators import recovery as rec
 from fleethealth.operators import sessions as ses
 from fleethealth.operators import storage as st
 from fleethealth.plans.extract import run_folder
-from fleethealth.sources.exports import Tables
+from fleethealth.sources.exports import EXPORT_TABLES, Tables, read_table
 
 CHECKS: dict[str, Callable[[Tables], DataFrame]] = {
     "physical_size": lambda t: st.physical_size(t.data_files),
@@ -37,9 +41,25 @@ CHECKS: dict[str, Callable[[Tables], DataFrame]] = {
     "blocked_sessions": lambda t: ses.blocked_sessions(t.sessions),
     "inactive_sessions": lambda t: ses.inactive_sessions(t.sessions),
     "session_logon": lambda t: ses.session_logon(t.sessions),
+    "datafile_totals": lambda t: st.datafile_totals(st.datafile_usage(t.data_files, t.free_space)),
+    "tablespace_heat": lambda t: st.tablespace_heat(st.tablespace_capacity(t.data_files,
+                                                                           t.free_space)),
+    "log_switch_heat": lambda t: rec.log_switch_heat(rec.log_switch_matrix(t.log_history,
+                                                                           t.databases)),
+    "log_switch_peak_hours": lambda t: rec.log_switch_peak_hours(t.log_history),
+    "backup_duration_stats": lambda t: rec.backup_duration_stats(t.backup_jobs),
+    "backup_failure_streaks": lambda t: rec.backup_failure_streaks(t.backup_jobs),
+    "backup_recency": lambda t: rec.backup_recency(t.backup_jobs, t.databases),
+    "standby_lag_trend": lambda t: rec.standby_lag_trend(rec.standby_gap(t.databases,
+                                                                         t.archived_log)),
+    "archive_rate_anomaly": lambda t: rec.archive_rate_anomaly(t.archived_log),
+    "invalid_object_changes": lambda t: obj.invalid_object_changes(t.objects),
+    "wait_time_quantiles_approx": lambda t: ses.wait_time_quantiles_approx(t.sessions),
+    "session_blocking_chains": lambda t: ses.session_blocking_chains(t.sessions),
+    "blocked_sql": lambda t: ses.blocked_sql(t.sessions),
 }
 
-MANIFEST_SCHEMA = "check string, snapshot_id string, result_rows bigint"
+MANIFEST_SCHEMA = "snapshot_id string, result_rows bigint, check string"
 
 
 def _done(spark: SparkSession, manifest: str) -> DataFrame:
@@ -49,28 +69,52 @@ def _done(spark: SparkSession, manifest: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
+def _run_check(spark: SparkSession, t: Tables, name: str,
+               fn: Callable[[Tables], DataFrame], finished: list[str], dest: str,
+               manifest: str) -> None:
+    result = fn(t)
+    if finished:
+        result = result.filter(~F.col("snapshot_id").isin(finished))
+    result = result.persist()
+    try:
+        result.write.mode("overwrite").partitionBy("snapshot_id").parquet(f"{dest}/{name}")
+        # Recorded only after the write commits, so a stop in between redoes it.
+        # Each check appends under its own folder: concurrent commits never meet.
+        (result.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("result_rows"))
+         .write.mode("append").parquet(f"{manifest}/check={name}"))
+    finally:
+        result.unpersist()
+
+
 def write_health_checks(spark: SparkSession, root: str, dest: str,
-                        checks: dict[str, Callable[[Tables], DataFrame]] | None = None
-                        ) -> DataFrame:
-    """Write every check's result for snapshots not yet recorded as done."""
+                        checks: dict[str, Callable[[Tables], DataFrame]] | None = None,
+                        parallel: int = 4) -> DataFrame:
+    """Write every check's result for snapshots not yet recorded as done.
+
+    Checks are independent outputs, so up to ``parallel`` of them are
+    submitted at once; Spark runs the jobs of one session concurrently.
+    """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # Snapshot ids are names (yyyyMMdd text), never numbers.
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     t = Tables(spark, root)
     manifest = f"{dest}/_manifest"
     done = {(r.check, r.snapshot_id) for r in _done(spark, manifest).collect()}
+    # Snapshot ids present in the exports: one pruned single-column scan each.
+    snaps = read_table(spark, root, EXPORT_TABLES[0]).select("snapshot_id")
+    for name in EXPORT_TABLES[1:]:
+        snaps = snaps.union(read_table(spark, root, name).select("snapshot_id"))
+    present = {r.snapshot_id for r in snaps.distinct().collect()}
+    pending = []
     for name, fn in (checks or CHECKS).items():
         finished = sorted(s for c, s in done if c == name)
-        result = fn(t)
-        if finished:
-            result = result.filter(~F.col("snapshot_id").isin(finished))
-        result = result.persist()
-        result.write.mode("overwrite").partitionBy("snapshot_id").parquet(f"{dest}/{name}")
-        # Recorded only after the write commits, so a stop in between redoes it.
-        (result.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("result_rows"))
-         .select(F.lit(name).alias("check"), "snapshot_id", "result_rows")
-         .write.mode("append").parquet(manifest))
-        result.unpersist()
+        if not present <= set(finished):
+            pending.append((name, fn, finished))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_run_check, spark, t, name, fn, finished, dest, manifest)
+                   for name, fn, finished in pending]
+        for f in futures:
+            f.result()
     return _done(spark, manifest)
 
 

@@ -9,6 +9,7 @@ run can simply be repeated.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from fleethealth.operators import awr, fs, spool
 from fleethealth.operators.verdicts import instance_folders, server_folders
 from fleethealth.session import scratch_path
 from fleethealth.sources import bundle as bd
-from fleethealth.sources.alert_lines import alert_line_order
+from fleethealth.sources.alert_lines import chunked_line_order
 from fleethealth.sources.exports import read_table
 
 #: The eight spools every instance folder is expected to hold.
@@ -79,7 +80,8 @@ def artifact_status(files: DataFrame, catalog: DataFrame, rows: DataFrame,
         F.when(~ok, F.lit(NO_DATA)).alias("status"))
 
 
-def write_bundle_extract(spark: SparkSession, root: str, dest: str) -> DataFrame:
+def write_bundle_extract(spark: SparkSession, root: str, dest: str, parallel: int = 4
+                         ) -> DataFrame:
     """Extract every bundle under ``root`` into tables under ``dest``.
 
     Writes one typed table per spool kind, ``db_size``, ``fs_usage`` and
@@ -96,19 +98,25 @@ def write_bundle_extract(spark: SparkSession, root: str, dest: str) -> DataFrame
     def put(df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").partitionBy("snapshot_id").parquet(f"{dest}/{name}")
 
-    for name, fn in TYPED.items():
-        put(fn(rows, cat), name)
-    put(spool.spool_db_size(files, rows, cat), "db_size")
+    def digest() -> None:
+        lines = chunked_line_order(read_table(spark, root, "alert_lines"), al.CHUNK_LINES)
+        d = al.alert_digest(al.alert_notable(al.alert_window(al.alert_blocks(lines),
+                                                             "2026-01-12", "2026-01-25")))
+        (d.orderBy(F.desc("occurrences"), F.asc("message"))
+         .write.mode("overwrite").parquet(f"{dest}/alert_digest"))
+
     fs_rows = fs.fs_usage(files, cat).persist()
-    put(fs_rows, "fs_usage")
-    grid = awr.awr_grid(awr.awr_cells(files, cat))
-    put(grid.join(cat.select("file_path", *FOLDER), "file_path"), "awr_grid")
-    lines = alert_line_order(read_table(spark, root, "alert_lines"))
-    digest = al.alert_digest(al.alert_notable(al.alert_window(al.alert_blocks(lines),
-                                                              "2026-01-12", "2026-01-25")))
-    (digest.orderBy(F.desc("occurrences"), F.asc("message"))
-     .write.mode("overwrite").parquet(f"{dest}/alert_digest"))
-    put(artifact_status(files, cat, rows, fs_rows), "status")
+    grid = awr.awr_grid(awr.awr_cells(files, cat)).join(cat.select("file_path", *FOLDER),
+                                                        "file_path")
+    tasks = [(put, fn(rows, cat), name) for name, fn in TYPED.items()]
+    tasks += [(put, spool.spool_db_size(files, rows, cat), "db_size"),
+              (put, fs_rows, "fs_usage"), (put, grid, "awr_grid"),
+              (put, artifact_status(files, cat, rows, fs_rows), "status")]
+    # Independent outputs: up to ``parallel`` write jobs run at once.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(fn, *args) for fn, *args in tasks] + [pool.submit(digest)]
+        for f in futures:
+            f.result()
     for df in (cat, rows, fs_rows):
         df.unpersist()
     return spark.read.parquet(f"{dest}/status").select(*STATUS_COLS)
