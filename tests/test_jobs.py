@@ -29,3 +29,19 @@ def test_health_checks_resume_after_partial_run(spark, sf001, tmp_path):
         per_check.setdefault(r.check, []).append(r.snapshot_id)
     assert sorted(per_check["physical_size"]) == sorted(set(per_check["physical_size"]))
     assert set(per_check) == {"physical_size", "logical_size"}
+
+
+def test_write_validated(spark, odd, tmp_path):
+    import pyarrow.parquet as pq
+
+    from fleethealth.plans import validation
+    dest = str(tmp_path / "valid")
+    stats = {(r.table_name, r.snapshot_id, r.db): r
+             for r in validation.write_validated(spark, odd, dest).collect()}
+    rows = pq.read_table(f"{odd}/segments.parquet").to_pylist()
+    distinct = {tuple(sorted(r.items())) for r in rows}
+    kept = spark.read.parquet(f"{dest}/kept/segments").count()
+    assert kept == len(distinct) == sum(r.rows_kept for k, r in stats.items() if k[0] == "segments")
+    quarantined = spark.read.parquet(f"{dest}/quarantine/segments")
+    repeats = quarantined.filter("reason = 'repeated'").agg(F.sum(F.col("copies") - 1)).first()[0]
+    assert (repeats or 0) == sum(r.repeated_rows for k, r in stats.items() if k[0] == "segments")
