@@ -168,3 +168,33 @@ def tablespace_days_to_full(capacity: DataFrame, epoch: str = "2026-01-01") -> D
                   F.col("free_mb") / F.col("slope_mb_per_day")))
     return fit.select("db", "tablespace_name", F.col("points").cast("int"), "slope_mb_per_day",
                       "last_snapshot", "free_mb", days.alias("days_to_full"))
+
+
+def tablespace_growth_outliers(capacity: DataFrame, z_min: float = 5.0,
+                               accuracy: int = 100000) -> DataFrame:
+    """Tablespaces whose used-space growth since their previous snapshot is far
+    above the fleet's usual growth in that snapshot.
+
+    Growth is ``total_used`` minus its value at the tablespace's previous
+    snapshot. Per snapshot the fleet baseline is the median growth and the
+    median absolute deviation (MAD), both from ``percentile_approx`` sketches
+    (the lower median, exact for up to ``accuracy`` tablespaces), so one huge
+    snapshot needs bounded memory. A tablespace is reported when its robust
+    z-score ``(growth - median) / (1.4826 * MAD)`` exceeds ``z_min``; a
+    snapshot whose MAD is 0 reports nothing.
+    """
+    w = Window.partitionBy("db", "tablespace_name").orderBy("snapshot_id")
+    growth = (capacity.filter(F.col("total_used").isNotNull())
+              .withColumn("growth_mb", F.col("total_used") - F.lag("total_used").over(w))
+              .filter(F.col("growth_mb").isNotNull()))
+    med = growth.groupBy("snapshot_id").agg(
+        F.percentile_approx("growth_mb", 0.5, accuracy).alias("fleet_median_mb"))
+    dev = growth.join(med, "snapshot_id")
+    mad = (dev.groupBy("snapshot_id")
+           .agg(F.percentile_approx(F.abs(F.col("growth_mb") - F.col("fleet_median_mb")), 0.5,
+                                    accuracy).alias("fleet_mad_mb")))
+    z = (F.col("growth_mb") - F.col("fleet_median_mb")) / (F.col("fleet_mad_mb") * 1.4826)
+    return (dev.join(mad, "snapshot_id").filter(F.col("fleet_mad_mb") > 0)
+            .withColumn("robust_z", z).filter(F.col("robust_z") > z_min)
+            .select("snapshot_id", "db", "tablespace_name", "growth_mb", "fleet_median_mb",
+                    "fleet_mad_mb", "robust_z"))

@@ -157,3 +157,7 @@ def database_role_label(spark: SparkSession, root: str,
 def backup_recency(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return rec.backup_recency(t.backup_jobs, t.databases)
+
+
+def tablespace_growth_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return st.tablespace_growth_outliers(tablespace_capacity(spark, root))

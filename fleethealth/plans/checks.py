@@ -57,6 +57,8 @@ CHECKS: dict[str, Callable[[Tables], DataFrame]] = {
     "wait_time_quantiles_approx": lambda t: ses.wait_time_quantiles_approx(t.sessions),
     "session_blocking_chains": lambda t: ses.session_blocking_chains(t.sessions),
     "blocked_sql": lambda t: ses.blocked_sql(t.sessions),
+    "tablespace_growth_outliers": lambda t: st.tablespace_growth_outliers(
+        st.tablespace_capacity(t.data_files, t.free_space)),
 }
 
 MANIFEST_SCHEMA = "snapshot_id string, result_rows bigint, check string"
