@@ -142,3 +142,32 @@ def session_blocking_chains(sessions: DataFrame, checkpoint_every: int = 4) -> D
         F.when(in_cycle, F.lit(None).cast("int")).otherwise(F.col("depth").cast("int"))
         .alias("depth"),
         in_cycle.alias("in_cycle"))
+
+
+#: Idle bands in the order of the idle label's units.
+IDLE_BANDS = ("seconds", "minutes", "hours", "days")
+
+
+def session_idle_trend(sessions: DataFrame) -> DataFrame:
+    """Inactive sessions holding a process per database, snapshot and idle band
+    (under a minute, an hour, a day, or longer) against the database's
+    previous snapshot; bands absent in one of the two count 0. A growing
+    ``days`` band points to leaked connections."""
+    from pyspark.sql.window import Window
+    idle = sessions.filter((F.col("status") == "INACTIVE") & F.col("paddr").isNotNull())
+    s = F.col("last_call_et")
+    band = (F.when(s < 60, "seconds").when(s < 3600, "minutes").when(s < 86400, "hours")
+            .otherwise("days"))
+    counts = idle.groupBy(*K, band.alias("band")).agg(F.count(F.lit(1)).alias("n"))
+    snaps = sessions.select(*K).distinct()
+    w = Window.partitionBy("db").orderBy("snapshot_id")
+    pairs = snaps.withColumn("prev_snapshot", F.lag("snapshot_id").over(w))
+    grid = pairs.withColumn("band", F.explode(F.array(*[F.lit(b) for b in IDLE_BANDS])))
+    cur = counts.select(*K, "band", F.col("n").alias("sessions"))
+    prev = counts.select("db", F.col("snapshot_id").alias("prev_snapshot"), "band",
+                         F.col("n").alias("prev_sessions"))
+    df = (grid.join(cur, [*K, "band"], "left").join(prev, ["db", "prev_snapshot", "band"], "left")
+          .select(*K, "band", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
+                  F.when(F.col("prev_snapshot").isNotNull(),
+                         F.coalesce("prev_sessions", F.lit(0))).cast("long").alias("prev_sessions")))
+    return df.withColumn("change", F.col("sessions") - F.col("prev_sessions"))

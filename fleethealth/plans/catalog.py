@@ -161,3 +161,7 @@ def backup_recency(spark: SparkSession, root: str) -> DataFrame:
 
 def tablespace_growth_outliers(spark: SparkSession, root: str) -> DataFrame:
     return st.tablespace_growth_outliers(tablespace_capacity(spark, root))
+
+
+def session_idle_trend(spark: SparkSession, root: str) -> DataFrame:
+    return ses.session_idle_trend(Tables(spark, root).sessions)

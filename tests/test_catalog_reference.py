@@ -13,7 +13,7 @@ CHECKED = [
     "session_logon", "backup_duration_stats", "standby_lag_trend", "segment_top_growers",
     "invalid_object_changes", "fleet_storage_rollup", "backup_failure_streaks",
     "tablespace_days_to_full", "archive_rate_anomaly", "tablespace_heat", "log_switch_heat",
-    "backup_recency",
+    "backup_recency", "session_idle_trend",
 ]
 
 
