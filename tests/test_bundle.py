@@ -169,3 +169,52 @@ def test_awr_top_waits(spark, case):
                                                               r.wait_class)
            for r in plan.awr_top_waits(spark, root).collect()}
     assert got == want
+
+
+def test_spool_db_size(spark, case):
+    root, files, cat = case
+    want = {}
+    for path, c in cat.items():
+        name = path.split("/")[-1]
+        if name not in ("dba_data_files.txt", "dba_segments.txt"):
+            continue
+        text = files[path]
+        layout, rows = ref.parse_spool(text)
+        value = None
+        if layout:
+            if rows and rows[0][0] is not None:
+                try:
+                    value = float(rows[0][0].replace(",", ""))
+                except ValueError:
+                    value = None
+        else:
+            toks = text.split()
+            if len(toks) == 1:
+                try:
+                    value = float(toks[0].replace(",", ""))
+                except ValueError:
+                    value = None
+        key = (c["snapshot_id"], c["server"], c["instance"])
+        slot = 0 if name == "dba_data_files.txt" else 1
+        want.setdefault(key, [None, None])[slot] = value
+    got = {(r.snapshot_id, r.server, r.instance): [r.physical_gb, r.logical_gb]
+           for r in plan.spool_db_size(spark, root).collect()}
+    assert got == want
+
+
+def test_latest_snapshots_and_captures(spark, case):
+    root, files, cat = case
+    by_site = {}
+    for c in cat.values():
+        by_site.setdefault(c["site"], set()).add(c["snapshot_id"])
+    want = {}
+    for site, snaps in by_site.items():
+        for pos, s in zip(("current", "previous"), sorted(snaps, reverse=True)):
+            want[(site, s)] = pos
+    got = {(r.site, r.snapshot_id): r.position for r in plan.latest_snapshots(spark, root).collect()}
+    assert got == want
+    caps = sorted((c["snapshot_id"], c["server"], c["kind"], files[p])
+                  for p, c in cat.items() if c["kind"] in ("crs", "lstnr", "top"))
+    got_caps = sorted((r.snapshot_id, r.server, r.kind, r.content)
+                      for r in plan.host_capture_texts(spark, root).collect())
+    assert got_caps == caps
