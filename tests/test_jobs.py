@@ -45,3 +45,17 @@ def test_write_validated(spark, odd, tmp_path):
     quarantined = spark.read.parquet(f"{dest}/quarantine/segments")
     repeats = quarantined.filter("reason = 'repeated'").agg(F.sum(F.col("copies") - 1)).first()[0]
     assert (repeats or 0) == sum(r.repeated_rows for k, r in stats.items() if k[0] == "segments")
+
+
+def test_health_report_summary_and_write(spark, sf001, tmp_path):
+    from fleethealth.plans import report
+    data = report.health_report(spark, sf001)
+    summary = sorted((r.snapshot_id, r.cells["section"], r.cells["entity"], r.cells["status"],
+                      r.cells["message"]) for r in data.filter("part = 'summary'").collect())
+    want = sorted((r.snapshot_id, r.section, r.entity, r.status, r.message)
+                  for r in report.executive_summary(spark, sf001).collect())
+    assert summary == want
+    nulls = data.filter(F.exists(F.map_values("cells"), lambda v: v.isNull())).count()
+    assert nulls == 0
+    written = report.write_health_report(spark, sf001, str(tmp_path / "report"))
+    assert written.count() == data.count()
