@@ -49,7 +49,7 @@ def test_write_validated(spark, odd, tmp_path):
 
 def test_health_report_summary_and_write(spark, sf001, tmp_path):
     from fleethealth.plans import report
-    data = report.health_report(spark, sf001)
+    data = report.health_report(spark, sf001).persist()
     summary = sorted((r.snapshot_id, r.cells["section"], r.cells["entity"], r.cells["status"],
                       r.cells["message"]) for r in data.filter("part = 'summary'").collect())
     want = sorted((r.snapshot_id, r.section, r.entity, r.status, r.message)
@@ -59,3 +59,4 @@ def test_health_report_summary_and_write(spark, sf001, tmp_path):
     assert nulls == 0
     written = report.write_health_report(spark, sf001, str(tmp_path / "report"))
     assert written.count() == data.count()
+    data.unpersist()
