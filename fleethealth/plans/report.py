@@ -58,11 +58,37 @@ def unevaluated_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return vd.unevaluated_verdicts(_entities(t), bd.bundle_catalog(t.bundle_files))
 
 
+class _Inputs:
+    """Every input of the summary and the report, built once, so the pieces of
+    one plan share their scans and shuffles instead of rebuilding them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        t = Tables(spark, root)
+        self.t = t
+        self.files = t.bundle_files
+        self.cat = bd.bundle_catalog(self.files)
+        self.rows = spool.spool_rows(self.files)
+        self.fs_rows = fs.fs_usage(self.files, self.cat)
+        self.asm = spool.spool_asm(self.rows, self.cat)
+        self.entities = _entities(t)
+        self.capacity = storage.tablespace_capacity(t.data_files, t.free_space)
+        self.recent = recovery.recent_backups(t.backup_jobs, t.databases)
+        self.gaps = recovery.standby_gap(t.databases, t.archived_log)
+
+    def verdicts(self) -> list[DataFrame]:
+        t = self.t
+        return [vd.size_growth(self.entities, storage.physical_size(t.data_files),
+                               storage.logical_size(t.segments)),
+                vd.tablespace_verdict(self.entities, self.capacity),
+                vd.backup_verdict(self.entities, self.recent),
+                vd.standby_verdict(self.entities, self.gaps),
+                vd.unevaluated_verdicts(self.entities, self.cat),
+                vd.asm_verdict(self.cat, self.asm),
+                vd.fs_verdict(self.cat, self.fs_rows)]
+
+
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
-    return vd.executive_summary([
-        size_growth(spark, root), tablespace_verdict(spark, root), backup_verdict(spark, root),
-        standby_verdict(spark, root), unevaluated_verdicts(spark, root), asm_verdict(spark, root),
-        fs_verdict(spark, root)])
+    return vd.executive_summary(_Inputs(spark, root).verdicts())
 
 
 def fleet_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -90,37 +116,33 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from fleethealth.operators import findings, objects
-    t = Tables(spark, root)
-    files = t.bundle_files
-    cat = bd.bundle_catalog(files)
-    rows = spool.spool_rows(files)
-    summary = executive_summary(spark, root)
+    i = _Inputs(spark, root)
+    t = i.t
+    summary = vd.executive_summary(i.verdicts())
     parts = [
         _as_cells(summary, "summary", "SUMMARY", "entity", ["section_no", "entity"],
                   ["section", "entity", "status", "offenders", "message"], per_entity=False),
-        _as_cells(storage.tablespace_capacity(t.data_files, t.free_space), "detail", "TABLESPACE",
-                  "db", [F.desc("upercent"), "tablespace_name"],
+        _as_cells(i.capacity, "detail", "TABLESPACE", "db", [F.desc("upercent"), "tablespace_name"],
                   ["tablespace_name", "cur_mb", "max_mb", "total_used", "total_free", "upercent"]),
-        _as_cells(recovery.recent_backups(t.backup_jobs, t.databases).filter("window_days = 4"),
-                  "detail", "BACKUP", "db", ["start_time", "session_key"],
+        _as_cells(i.recent.filter("window_days = 4"), "detail", "BACKUP", "db",
+                  ["start_time", "session_key"],
                   ["start_text", "end_text", "output_device_type", "input_type", "status",
                    "time_taken_display", "input_bytes_display", "output_bytes_display"]),
-        _as_cells(recovery.standby_gap(t.databases, t.archived_log), "detail", "DATA GUARD", "db",
-                  ["thread_no"], ["db_name", "thread_no", "last_seq_primary", "last_seq_applied",
-                                  "gap"]),
+        _as_cells(i.gaps, "detail", "DATA GUARD", "db", ["thread_no"],
+                  ["db_name", "thread_no", "last_seq_primary", "last_seq_applied", "gap"]),
         _as_cells(objects.invalid_objects(t.objects), "detail", "INVALID OBJECTS", "db",
                   ["owner", "object_type"], ["owner", "object_type", "object_count"]),
         _as_cells(recovery.log_switch_matrix(t.log_history, t.databases), "detail", "LOG SWITCH",
                   "db", ["day"], ["day", *[f"h{h:02d}" for h in range(24)]]),
-        _as_cells(spool.spool_asm(rows, cat), "detail", "ASM", "instance", ["row_no"],
+        _as_cells(i.asm, "detail", "ASM", "instance", ["row_no"],
                   ["name", "state", "group_type", "total_mb", "free_mb", "req_free_mb",
                    "usable_file_mb", "pct_used"]),
-        _as_cells(spool.spool_controlfile(rows, cat), "detail", "CONTROL FILE", "instance",
+        _as_cells(spool.spool_controlfile(i.rows, i.cat), "detail", "CONTROL FILE", "instance",
                   ["row_no"], ["inst_id", "status", "name", "is_recovery_dest_file", "block_size",
                                "file_size_blks"]),
-        _as_cells(fs.fs_usage(files, cat), "detail", "FS", "server", ["line_no"],
+        _as_cells(i.fs_rows, "detail", "FS", "server", ["line_no"],
                   ["filesystem", "size", "used", "avail", "use_pct_text", "mounted_on"]),
-        _as_cells(findings.finding_lookup(files, findings.finding_sections(files), cat)
+        _as_cells(findings.finding_lookup(i.files, findings.finding_sections(i.files), i.cat)
                   .filter("shown"), "finding", "FINDINGS", "key", ["key"],
                   ["key", "type", "content"]),
     ]
