@@ -52,3 +52,15 @@ def test_export_validation(spark, sf001, odd, con):
     from fleethealth.plans import validation
     assert_same(validation.export_validation(spark, sf001), con, reference_sql("export_validation"))
     assert_same(validation.export_validation(spark, odd), duck(odd), reference_sql("export_validation"))
+
+
+MORE = {"alert_line_order": "alerts", "bundle_catalog": "bundle", "latest_snapshots": "bundle",
+        "host_capture_texts": "bundle", "database_role_label": "catalog"}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_against_reference(spark, sf001, odd, con, name):
+    import importlib
+    mod = importlib.import_module(f"fleethealth.plans.{MORE[name]}")
+    assert_same(getattr(mod, name)(spark, sf001), con, reference_sql(name))
+    assert_same(getattr(mod, name)(spark, odd), duck(odd), reference_sql(name))
