@@ -54,7 +54,8 @@ def test_export_validation(spark, sf001, odd, con):
     assert_same(validation.export_validation(spark, odd), duck(odd), reference_sql("export_validation"))
 
 
-MORE = {"alert_line_order": "alerts", "bundle_catalog": "bundle", "latest_snapshots": "bundle",
+MORE = {"alert_line_order": "alerts", "alert_blocks": "alerts", "alert_notable": "alerts",
+        "alert_window": "alerts", "alert_bad_stamps": "alerts", "alert_digest": "alerts", "bundle_catalog": "bundle", "latest_snapshots": "bundle",
         "host_capture_texts": "bundle", "database_role_label": "catalog"}
 
 
