@@ -57,7 +57,7 @@ def test_export_validation(spark, sf001, odd, con):
 MORE = {"alert_line_order": "alerts", "alert_blocks": "alerts", "alert_notable": "alerts",
         "alert_window": "alerts", "alert_bad_stamps": "alerts", "alert_digest": "alerts",
         "alert_ora_daily": "alerts", "alert_message_templates": "alerts", "alert_incidents": "alerts",
-        "alert_error_trend": "alerts", "bundle_catalog": "bundle", "latest_snapshots": "bundle",
+        "alert_error_trend": "alerts", "alert_top_templates_approx": "alerts", "bundle_catalog": "bundle", "latest_snapshots": "bundle",
         "host_capture_texts": "bundle", "database_role_label": "catalog"}
 
 
