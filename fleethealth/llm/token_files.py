@@ -7,6 +7,7 @@ id, so that a lookup of a few documents skips nearly all stripes.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,44 +19,61 @@ from pyspark.sql import functions as F
 
 ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.stripe.size": str(32 << 20)}
+#: Distinct words remembered at a time: 100 MB or so.
+WORDS_HELD = 600_000
 SCHEMA = "block int, doc_id long, place long, n_tokens long, ids array<int>"
 
 
+PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordIds(dict):
     """Little-endian 32-bit ids of each white-space separated word, encoded once.
 
-    The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words in order. Most words are letters with punctuation
-    behind, which are also separate tokens; both parts repeat far more often
-    than whole words, so they have a memory of their own.
+    The tokenizer folds case, drops white space and never joins across it, so a
+    text's ids are those of its words in order. It also cuts between a letter and
+    punctuation; the parts before and behind repeat far more often than whole
+    words, so they have a memory of their own.
     """
 
     def __init__(self, tokenizer_json: str):
-        import re
-
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.parts: dict[bytes, bytes] = {}
-        self.split = re.compile(rb"([A-Za-z\x80-\xff]*[A-Za-z])([!-&(-/:-@\[-`{-~]+)").fullmatch
+        self.model, self.letters, self.parts = self.tokenizer.model, byte_letters(), {}
 
     def part(self, part: bytes) -> bytes:
-        part = part.lower()
         ids = self.parts.get(part)
         if ids is None:
-            if part.isalpha():  # ASCII letters need no normalising and are one piece
-                found = [t.id for t in self.tokenizer.model.tokenize(part.decode())]
+            text = part.decode()
+            if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:
+                # Latin letters are one piece, and normalising only folds their case.
+                text = text if part.isascii() else text.lower().encode().decode("latin-1").translate(self.letters)
+                found = [t.id for t in self.model.tokenize(text)]
             else:
-                found = self.tokenizer.encode(part.decode(), add_special_tokens=False).ids
-            ids = self.parts[part] = np.array(found, "<u4").tobytes()
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self.parts[part] = array("I", found).tobytes()
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
-        both = self.split(word)
-        ids = self[word] = self.part(both[1]) + self.part(both[2]) if both else self.part(word)
+        stem = word.rstrip(PUNCTUATION)
+        cut = stem[-1:].isalpha() and len(stem) < len(word)
+        ids = self[word] = self.part(stem) + self.part(word[len(stem):]) if cut else self.part(word)
         return ids
 
+    def encode(self, text: bytes) -> bytes:
+        if len(self) > WORDS_HELD:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.lower().split()))
+
 
 def encoder(tokenizer_json: str, end_id: int):
     """A function over sorted (doc_id, text) batches that encodes whole texts."""
@@ -66,7 +84,7 @@ def encoder(tokenizer_json: str, end_id: int):
             for first in range(0, len(batch), 1000):
                 part = batch.slice(first, 1000)
                 texts = part.column(1).cast(pa.binary()).to_pylist()
-                ids = [b"".join(map(words.__getitem__, (t or b"").split())) + end for t in texts]
+                ids = [words.encode(t or b"") + end for t in texts]
                 n = np.array([len(i) // 4 for i in ids], np.int64)
                 flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32)), flat)
