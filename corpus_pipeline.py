@@ -14,7 +14,7 @@ from fleethealth.llm.exact_dedup import exact_copies
 from fleethealth.llm.jobs import benchmark, documents, tokenizer_path
 from fleethealth.llm.language_id import accepts, learn_languages
 from fleethealth.llm.near_dedup import near_duplicates
-from fleethealth.llm.tables import stored
+from fleethealth.llm.tables import by_ids, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``. A row without an id stays: nothing can name it."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return by_ids(docs, dropped.select("doc_id"), "left_anti").select(docs.columns)
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import stored
+from .tables import by_ids, stored
 from .words import ODD_1, mixed, shingle_sets, word_hashes
 
 WORDS = 5
@@ -159,8 +159,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     nodes = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
              .agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("set_a", "set_b", "first.*").withColumnRenamed("doc_id", "node"))
     pairs = stored(candidates(nodes), "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = rows.join(ends, "doc_id")
+    texts = by_ids(rows, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "left_semi")
     sets = stored(texts.mapInArrow(set_rows, "node long, shingles array<long>").groupBy("node")
                   .agg(F.first("shingles").alias("shingles")), "sets")
 
