@@ -163,7 +163,7 @@ def clean_block(length: int, shards: int):
     return clean
 
 
-def without_repeats(docs: DataFrame, length: int = 35, block_bytes: int = 16 << 20, shard_windows: int = 1 << 23,
+def without_repeats(docs: DataFrame, length: int = 35, block_bytes: int = 8 << 20, shard_windows: int = 1 << 22,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row's words without those in a passage of ``length`` words that occurs again anywhere.
 
