@@ -40,11 +40,12 @@ def simhashes(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, n
     A bit is set when most of the window's words have it set. Bit counts of
     windows of doubled length are joined from halves and shared by all sizes.
     """
-    kind = np.uint8 if max(sizes, default=0) < 256 else np.int32
+    longest = max(sizes, default=1)
+    kind = np.uint8 if longest < 256 else np.int32
     for first in range(0, len(words), CHUNK):
-        part = words[first:first + CHUNK + max(sizes)]
+        part = words[first:first + CHUNK + longest]
         sums, size = {1: np.unpackbits(part.view(np.uint8)).reshape(-1, 64).astype(kind, copy=False)}, 1
-        while size * 2 <= min(max(sizes), len(part)):
+        while size * 2 <= min(longest, len(part)):
             sums[size * 2] = sums[size][:-size] + sums[size][size:]
             size *= 2
         for wanted in sizes:
@@ -69,10 +70,11 @@ class ItemIndex:
             self.shingles.append(Counter(sequence_hashes(own, WORDS).tolist()))
             if len(own) < WORDS:
                 continue
-            size = window_size(len(own))
-            _, _, found = next(simhashes(own, [size]))
-            for place in {0, (len(own) - size) // 2, len(own) - size}:
-                prints.setdefault(size, []).append((int(found[place]), item, place))
+            # Windows of half the item's length too: a changed word leaves one of them as it was.
+            for size in {window_size(n) for n in (len(own), len(own) // 2) if n >= WORDS}:
+                found = np.concatenate([f for _, _, f in simhashes(own, [size])])
+                for place in {0, len(own) - size}:
+                    prints.setdefault(size, []).append((int(found[place]), item, place))
         self.sizes = sorted(prints)
         self.prints = {s: tuple(np.array(c, t) for c, t in zip(zip(*p), (np.uint64, np.int64, np.int64))) for s, p in prints.items()}
         self.blocks = {s: [self.block(p[0].view(np.uint16)[i::BLOCKS]) for i in range(BLOCKS)] for s, p in self.prints.items()}

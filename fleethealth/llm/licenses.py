@@ -41,13 +41,14 @@ SENTENCES = {
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "bsd-as-is": 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED',
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "mpl-version": "2.0",
     "unlicense-domain": "This is free and unencumbered software released into the public domain",
     "spdx": "SPDX-License-Identifier",
     "spdx-mit": "MIT",
     "spdx-apache": "Apache-2.0",
 }
-#: Sentences that a notice has one after the other; list numbers between them are skipped.
+#: Sentences that a notice has one after the other, with no other known sentence between them.
 RULES = [
     ("MIT", ["mit-name"]), ("MIT", ["mit-name-2"]), ("MIT", ["mit-grant", "mit-notice"]), ("MIT", ["spdx", "spdx-mit"]),
     ("Apache-2.0", ["apache-name"]), ("Apache-2.0", ["apache-grant", "apache-use"]), ("Apache-2.0", ["spdx", "spdx-apache"]),
@@ -57,7 +58,7 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]), ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"]),
-    ("ISC", ["isc-grant"]), ("MPL-2.0", ["mpl-terms"]), ("Unlicense", ["unlicense-domain"]),
+    ("ISC", ["isc-grant"]), ("MPL-2.0", ["mpl-terms", "mpl-version"]), ("Unlicense", ["unlicense-domain"]),
 ]
 END, LINE = "\x01", "\x02"
 
@@ -78,8 +79,7 @@ def sentence_ids(text: Column) -> Column:
     gap = f"[ {LINE}]+"
     longest_first = sorted({" ".join(words_of(s)): None for s in SENTENCES.values()}, key=len, reverse=True)
     known = "|".join(s.replace(" ", gap) for s in longest_first)
-    # A list number before a sentence ("1. ", "(a) ") is not part of it.
-    found = F.regexp_extract_all(normalised(text), F.lit(rf"(?<=^|[{END}{LINE}]|[{END}{LINE}] )({known})(?= ?(?:[{END}{LINE}]|$))"), F.lit(1))
+    found = F.regexp_extract_all(normalised(text), F.lit(rf"(?<=^|^ |[{END}{LINE}]|[{END}{LINE}] )({known})(?= ?(?:[{END}{LINE}]|$))"), F.lit(1))
     names = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (" ".join(words_of(s)), name)])
     return F.transform(found, lambda s: names[F.regexp_replace(s, gap, " ")])
 
