@@ -190,7 +190,7 @@ def template_of(message: Column) -> Column:
 
 
 def log_hosts(lines: DataFrame) -> DataFrame:
-    """Distinct ``(log_path, host)`` pairs of the ordered lines."""
+    """Distinct ``(log_path, host)`` pairs of alert lines."""
     return lines.select("log_path", "host").distinct()
 
 
@@ -226,7 +226,7 @@ def alert_distinct_codes_approx(events: DataFrame, hosts: DataFrame, rsd: float
                                 ) -> DataFrame:
     """Approximate distinct error codes per host (HyperLogLog++, ``rsd`` error)."""
     codes = events.select("log_path", F.explode_outer(ora_codes(F.col("message"))).alias("code"))
-    return (codes.join(hosts, "log_path").groupBy("host")
+    return (codes.distinct().join(hosts, "log_path").groupBy("host")
             .agg(F.approx_count_distinct("code", rsd).alias("est_codes")))
 
 

@@ -120,17 +120,19 @@ LINE_BREAK = "<br>"
 
 
 def clean_annotations(annotations: DataFrame, instances: DataFrame,
-                      impact_col: str = "impact") -> DataFrame:
+                      text_cols: list[str], impact_col: str = "impact") -> DataFrame:
     """Tidy analyst alert annotations per instance.
 
+    ``text_cols`` are the annotation columns; others are passed on as text.
+
     Blank rows (every annotation column null or empty) are dropped first, then
     a missing impact is filled with ``None``; real and literal ``\\n`` become a
     line-break token; columns with no value anywhere are dropped; an instance
     with no remaining rows gets one ``No issues to report.`` row.
     """
-    value_cols = [c for c in annotations.columns if c != "instance"]
+    value_cols = [*text_cols, *(c for c in annotations.columns if c not in ("instance", *text_cols))]
     blank = F.lit(True)
-    for c in value_cols:
+    for c in text_cols:
         blank = blank & (F.col(c).isNull() | (F.length(strip_ws(F.col(c).cast("string"))) == 0))
     kept = annotations.filter(~blank)
     out_cols = []

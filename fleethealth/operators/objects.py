@@ -56,14 +56,13 @@ def segment_top_growers(segments: DataFrame, top: int = 10) -> DataFrame:
     The rank filter becomes a per-partition group limit before the shuffle, so
     a database with millions of segments ships only its local top rows.
     """
-    seg = segments.distinct()
-    snaps = seg.select("db", "snapshot_id").distinct()
+    snaps = segments.select("db", "snapshot_id").distinct()
     w = Window.partitionBy("db").orderBy(F.desc("snapshot_id"))
     latest = (snaps.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= 2))
     two = latest.groupBy("db").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 2)
     latest = latest.join(two.select("db"), "db", "inner")
     key = ["owner", "segment_name", "partition_name", "segment_type"]
-    per = seg.join(latest, ["db", "snapshot_id"], "inner")
+    per = segments.join(latest, ["db", "snapshot_id"], "inner").distinct()
     sums = per.groupBy("db", *key).agg(
         F.coalesce(F.sum(F.when(F.col("pos") == 2, F.col("bytes"))), F.lit(0)).alias("prev_bytes"),
         F.coalesce(F.sum(F.when(F.col("pos") == 1, F.col("bytes"))), F.lit(0)).alias("cur_bytes"))

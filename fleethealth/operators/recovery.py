@@ -206,7 +206,8 @@ def database_role_label(databases: DataFrame, labels: dict[str, str]) -> DataFra
     else:
         label = F.lit("unknown")
     return names.select(*K, "name", label.alias("role_label"),
-                        F.concat(label, F.lit("_instance_archivelogswitch_19c.csv")).alias(
+                        F.concat(label, F.when(label == "unknown", "_db").otherwise("_instance"),
+                                 F.lit("_archivelogswitch_19c.csv")).alias(
                             "report_file"))
 
 

@@ -64,13 +64,13 @@ def idle_label(seconds: F.Column) -> F.Column:
 
 
 def inactive_sessions(sessions: DataFrame) -> DataFrame:
-    """Inactive sessions holding a server process, with an idle-time label."""
+    """Inactive sessions holding a server process, with an idle-time label, longest idle first."""
     idle = sessions.filter((F.col("status") == "INACTIVE") & F.col("paddr").isNotNull())
     return idle.select(
         *KI, "sid", "serial_no", "username",
         F.upper(F.date_format("logon_time", "dd-MMM-yyyy HH:mm:ss")).alias("logon_text"),
         "status", "machine", "port", "program", "last_call_et",
-        idle_label(F.col("last_call_et")).alias("idle"))
+        idle_label(F.col("last_call_et")).alias("idle")).orderBy(F.desc("last_call_et"))
 
 
 def session_logon(sessions: DataFrame, sid: int = 1) -> DataFrame:
@@ -110,7 +110,7 @@ def session_blocking_chains(sessions: DataFrame, checkpoint_every: int = 4) -> D
     sizes = edges.groupBy(*KI).agg(F.count(F.lit(1)).alias("n"))
     state = edges.withColumn("depth", F.lit(1).cast("long")).join(sizes, KI)
     blocked_keys = edges.select(*KI, F.col("sid").alias("anc"))
-    rounds = 0
+    rounds, held = 0, []
     while True:
         # Rows whose target is itself blocked and still within reach keep jumping.
         step = state.alias("a").join(
@@ -131,6 +131,11 @@ def session_blocking_chains(sessions: DataFrame, checkpoint_every: int = 4) -> D
         else:
             nxt = nxt.cache()
         still = nxt.filter("_moved").limit(1).count()
+        if still:  # every row of the new round is needed before the old one can go
+            nxt.count()
+        held.append(nxt)
+        if len(held) > 1 and still:
+            held.pop(0).unpersist()
         state = nxt.drop("_moved")
         if still == 0:
             break

@@ -73,7 +73,7 @@ def tablespace_over_allocated(data_files: DataFrame, free_space: DataFrame,
                               pct: float = 80.0) -> DataFrame:
     """Tablespaces whose files are at least ``pct`` percent used by current size.
 
-    A tablespace with no free extents has a null percentage and is left out:
+    A tablespace with no free extents or no size has a null percentage and is left out:
     the check reports only tablespaces whose free space was measured.
     """
     total = data_files.groupBy(*K, "tablespace_name").agg(
@@ -82,7 +82,7 @@ def tablespace_over_allocated(data_files: DataFrame, free_space: DataFrame,
         *K, "tablespace_name", (F.col("free_bytes") / MB).alias("free_mb"))
     out = total.join(free, [*K, "tablespace_name"], "left").select(
         *K, "tablespace_name", "free_mb", "total_mb",
-        ((F.col("total_mb") - F.col("free_mb")) / F.col("total_mb") * 100).alias("pct_used"))
+        (F.try_divide(F.col("total_mb") - F.col("free_mb"), F.col("total_mb")) * 100).alias("pct_used"))
     return out.filter(F.col("pct_used") >= pct)
 
 
@@ -178,8 +178,8 @@ def tablespace_growth_outliers(capacity: DataFrame, z_min: float = 5.0,
     Growth is ``total_used`` minus its value at the tablespace's previous
     snapshot. Per snapshot the fleet baseline is the median growth and the
     median absolute deviation (MAD), both from ``percentile_approx`` sketches
-    (the lower median, exact for up to ``accuracy`` tablespaces), so one huge
-    snapshot needs bounded memory. A tablespace is reported when its robust
+    of the lower median, whose rank is off by at most ``1 / accuracy`` of the
+    snapshot's tablespaces, so one huge snapshot needs bounded memory. A tablespace is reported when its robust
     z-score ``(growth - median) / (1.4826 * MAD)`` exceeds ``z_min``; a
     snapshot whose MAD is 0 reports nothing.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleethealth.operators import alerts as al
+from fleethealth.session import written
 from fleethealth.sources.alert_lines import alert_line_order as _line_order
 from fleethealth.sources.alert_lines import chunked_line_order
 from fleethealth.sources.exports import read_table
@@ -32,7 +33,8 @@ def alert_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_bad_stamps(spark: SparkSession, root: str) -> DataFrame:
-    return al.bad_stamps(_lines(spark, root))
+    """Write the quarantined stamp lines as a side table and return it."""
+    return written(al.bad_stamps(_lines(spark, root)), "alert_bad_stamps")
 
 
 def alert_window(spark: SparkSession, root: str, start: str = WINDOW_START,
@@ -46,8 +48,10 @@ def alert_notable(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, root: str, start: str = WINDOW_START,
                  end: str = WINDOW_END) -> DataFrame:
+    """Write the window's digest table and return it, most frequent messages first."""
     events = al.alert_notable(alert_window(spark, root, start, end))
-    return al.alert_digest(events).orderBy(F.desc("occurrences"), F.asc("message"))
+    order = F.desc("occurrences"), F.asc("message")
+    return written(al.alert_digest(events), "alert_digest").orderBy(*order)
 
 
 def alert_ora_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +69,9 @@ def alert_top_templates_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_distinct_codes_approx(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
-    return al.alert_distinct_codes_approx(al.alert_notable(al.alert_blocks(lines)),
-                                          al.log_hosts(lines))
+    # Hosts come from the lines as shipped: a log may arrive from several of them.
+    return al.alert_distinct_codes_approx(alert_notable(spark, root),
+                                          al.log_hosts(read_table(spark, root, "alert_lines")))
 
 
 def alert_incidents(spark: SparkSession, root: str) -> DataFrame:

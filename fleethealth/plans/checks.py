@@ -1,24 +1,26 @@
 """All catalog health checks written per snapshot, restartable.
 
-Checks that compare with the previous snapshot compute over every snapshot and
-are filtered to the pending ones afterwards, so a restart never changes them.
-
 Each check's result is written under ``dest/<check>`` partitioned by
-``snapshot_id`` (dynamic overwrite). A manifest records which snapshots each
-check has finished; a rerun after a stop computes only the missing
-``(check, snapshot)`` pairs, and a half-written snapshot is simply rewritten.
+``snapshot_id`` (dynamic overwrite). A manifest records, for every check and
+snapshot, a digest of the exports up to that snapshot. A rerun computes what is
+missing and whatever read other data then: an export that arrives late or
+changes redoes its snapshot and, since some checks compare snapshots, the later
+ones. Checks over the whole history are filed under the newest snapshot.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleethealth.operators import objects as obj
+from fleethealth.operators import profiles
 from fleethealth.operators import recovery as rec
 from fleethealth.operators import sessions as ses
 from fleethealth.operators import storage as st
@@ -59,9 +61,19 @@ CHECKS: dict[str, Callable[[Tables], DataFrame]] = {
     "blocked_sql": lambda t: ses.blocked_sql(t.sessions),
     "tablespace_growth_outliers": lambda t: st.tablespace_growth_outliers(
         st.tablespace_capacity(t.data_files, t.free_space)),
+    "tablespace_days_to_full": lambda t: st.tablespace_days_to_full(
+        st.tablespace_capacity(t.data_files, t.free_space)),
+    "segment_top_growers": lambda t: obj.segment_top_growers(t.segments),
+    "fleet_storage_rollup": lambda t: st.fleet_storage_rollup(
+        st.physical_size(t.data_files), st.logical_size(t.segments),
+        st.tablespace_capacity(t.data_files, t.free_space)),
+    "session_idle_trend": lambda t: ses.session_idle_trend(t.sessions),
+    "log_switch_profile_clusters": lambda t: profiles.log_switch_profile_clusters(
+        rec.log_switch_matrix(t.log_history, t.databases)),
+    "database_role_label": lambda t: rec.database_role_label(t.databases, {}),
 }
 
-MANIFEST_SCHEMA = "snapshot_id string, result_rows bigint, check string"
+MANIFEST_SCHEMA = "snapshot_id string, result_rows bigint, inputs string, check string"
 
 
 def _done(spark: SparkSession, manifest: str) -> DataFrame:
@@ -71,50 +83,61 @@ def _done(spark: SparkSession, manifest: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def _run_check(spark: SparkSession, t: Tables, name: str,
-               fn: Callable[[Tables], DataFrame], finished: list[str], dest: str,
-               manifest: str) -> None:
+def input_digests(spark: SparkSession, root: str) -> dict[str, str]:
+    """Per snapshot, a digest of all export rows of it and the snapshots before."""
+    parts = []
+    for name in EXPORT_TABLES:
+        rows = read_table(spark, root, name)
+        total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+        parts.append(rows.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n"), total.alias("h"))
+                     .withColumn("name", F.lit(name)))
+    found, running = {}, hashlib.sha256()
+    for r in sorted(tuple(r) for r in reduce(DataFrame.union, parts).filter("snapshot_id is not null").collect()):
+        running.update(repr(r).encode())
+        found[r[0]] = running.hexdigest()
+    return found
+
+
+def _run_check(spark: SparkSession, t: Tables, name: str, fn: Callable[[Tables], DataFrame],
+               pending: dict[str, str], finished: list[tuple], dest: str, manifest: str) -> None:
     result = fn(t)
-    if finished:
-        result = result.filter(~F.col("snapshot_id").isin(finished))
-    result = result.persist()
+    if "snapshot_id" not in result.columns:
+        result = result.withColumn("snapshot_id", F.lit(max(pending)))
+    result = result.filter(F.col("snapshot_id").isin(list(pending))).persist()
     try:
-        result.write.mode("overwrite").partitionBy("snapshot_id").parquet(f"{dest}/{name}")
-        # Recorded only after the write commits, so a stop in between redoes it.
-        # Each check appends under its own folder: concurrent commits never meet.
-        (result.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("result_rows"))
-         .write.mode("append").parquet(f"{manifest}/check={name}"))
+        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_id").parquet(f"{dest}/{name}"))
+        counts = {r.snapshot_id: r["count"] for r in result.groupBy("snapshot_id").count().collect()}
     finally:
         result.unpersist()
+    # Recorded only after the write commits, so a stop in between redoes it.
+    rows = finished + [(s, counts.get(s, 0), digest) for s, digest in pending.items()]
+    (spark.createDataFrame(rows, "snapshot_id string, result_rows bigint, inputs string").coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{manifest}/check={name}"))
 
 
 def write_health_checks(spark: SparkSession, root: str, dest: str,
                         checks: dict[str, Callable[[Tables], DataFrame]] | None = None,
                         parallel: int = 4) -> DataFrame:
-    """Write every check's result for snapshots not yet recorded as done.
+    """Write every check's result for the snapshots whose exports it hasn't read yet.
 
+    Returns one manifest row per check and snapshot. A row with no result rows
+    means that the check found nothing, whatever an earlier run left in its folder.
     Checks are independent outputs, so up to ``parallel`` of them are
     submitted at once; Spark runs the jobs of one session concurrently.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    # Snapshot ids are names (yyyyMMdd text), never numbers.
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     t = Tables(spark, root)
     manifest = f"{dest}/_manifest"
-    done = {(r.check, r.snapshot_id) for r in _done(spark, manifest).collect()}
-    # Snapshot ids present in the exports: one pruned single-column scan each.
-    snaps = read_table(spark, root, EXPORT_TABLES[0]).select("snapshot_id")
-    for name in EXPORT_TABLES[1:]:
-        snaps = snaps.union(read_table(spark, root, name).select("snapshot_id"))
-    present = {r.snapshot_id for r in snaps.distinct().collect()}
-    pending = []
+    digests = input_digests(spark, root)
+    done = [tuple(r) for r in _done(spark, manifest).collect()]
+    work = []
     for name, fn in (checks or CHECKS).items():
-        finished = sorted(s for c, s in done if c == name)
-        if not present <= set(finished):
-            pending.append((name, fn, finished))
+        finished = [r[:3] for r in done if r[3] == name and digests.get(r[0]) == r[2]]
+        pending = {s: d for s, d in digests.items() if s not in {r[0] for r in finished}}
+        if pending:
+            work.append((name, fn, pending, finished))
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(_run_check, spark, t, name, fn, finished, dest, manifest)
-                   for name, fn, finished in pending]
+        futures = [pool.submit(_run_check, spark, t, *item, dest, manifest) for item in work]
         for f in futures:
             f.result()
     return _done(spark, manifest)

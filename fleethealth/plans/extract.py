@@ -45,7 +45,7 @@ def rows_per_file(files: DataFrame, rows: DataFrame) -> DataFrame:
     counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
     ruled = spool.layouts(files).select("file_path")
     tokens = F.filter(F.split(F.col("content"), r"\s+"), lambda t: F.length(t) > 0)
-    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     lone = (files.filter(name.isin(*SIZE_SPOOLS))
             .join(ruled, "file_path", "left_anti")
             .filter(~F.col("content").contains("no rows selected"))
@@ -88,15 +88,13 @@ def write_bundle_extract(spark: SparkSession, root: str, dest: str, parallel: in
     ``awr_grid`` (each partitioned by ``snapshot_id``), the alert digest and
     the artifact status rows; returns the status rows as written.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    # Snapshot ids are names (yyyyMMdd text), never numbers.
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     files = read_table(spark, root, "bundle_files")
     cat = bd.bundle_catalog(files).persist()
     rows = spool.spool_rows(files).persist()
 
     def put(df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").partitionBy("snapshot_id").parquet(f"{dest}/{name}")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_id").parquet(f"{dest}/{name}"))
 
     def digest() -> None:
         lines = chunked_line_order(read_table(spark, root, "alert_lines"), al.CHUNK_LINES)
@@ -108,10 +106,11 @@ def write_bundle_extract(spark: SparkSession, root: str, dest: str, parallel: in
     fs_rows = fs.fs_usage(files, cat).persist()
     grid = awr.awr_grid(awr.awr_cells(files, cat)).join(cat.select("file_path", *FOLDER),
                                                         "file_path")
+    status = artifact_status(files, cat, rows, fs_rows)
     tasks = [(put, fn(rows, cat), name) for name, fn in TYPED.items()]
     tasks += [(put, spool.spool_db_size(files, rows, cat), "db_size"),
               (put, fs_rows, "fs_usage"), (put, grid, "awr_grid"),
-              (put, artifact_status(files, cat, rows, fs_rows), "status")]
+              (put, status, "status")]
     # Independent outputs: up to ``parallel`` write jobs run at once.
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = [pool.submit(fn, *args) for fn, *args in tasks] + [pool.submit(digest)]
@@ -119,7 +118,7 @@ def write_bundle_extract(spark: SparkSession, root: str, dest: str, parallel: in
             f.result()
     for df in (cat, rows, fs_rows):
         df.unpersist()
-    return spark.read.parquet(f"{dest}/status").select(*STATUS_COLS)
+    return spark.read.schema(status.schema).parquet(f"{dest}/status").select(*STATUS_COLS)
 
 
 def run_folder(spark: SparkSession, job: str, root: str) -> str:

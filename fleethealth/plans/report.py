@@ -88,11 +88,12 @@ class _Inputs:
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
-    return vd.executive_summary(_Inputs(spark, root).verdicts())
+    """Every verdict, in report order within each snapshot."""
+    return vd.executive_summary(_Inputs(spark, root).verdicts()).orderBy("snapshot_id", "section_no", "entity")
 
 
 def fleet_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return vd.fleet_scorecard(executive_summary(spark, root))
+    return vd.fleet_scorecard(vd.executive_summary(_Inputs(spark, root).verdicts()))
 
 
 def _as_cells(df: DataFrame, part: str, section: str, entity: str, order: list,
@@ -155,7 +156,7 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
 def write_health_report(spark: SparkSession, root: str, dest: str) -> DataFrame:
     """Write the report data partitioned by snapshot (a rerun replaces the
     snapshots it writes) and return it as written."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    health_report(spark, root).write.mode("overwrite").partitionBy("snapshot_id").parquet(dest)
-    return spark.read.parquet(dest)
+    data = health_report(spark, root)
+    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_id").parquet(dest))
+    return spark.read.schema(data.schema).parquet(dest)

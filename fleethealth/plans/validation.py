@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleethealth.plans.extract import run_folder
 from fleethealth.sources.exports import EXPORT_TABLES, REQUIRED, read_table
 
 
@@ -37,6 +38,11 @@ def table_stats(df: DataFrame, table: str) -> DataFrame:
 
 
 def export_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Write kept and quarantined rows of all ten exports and return their counts."""
+    return write_validated(spark, root, run_folder(spark, "export_validation", root))
+
+
+def export_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row, repeat and completeness counts of all ten exports."""
     parts = [table_stats(read_table(spark, root, t), t) for t in EXPORT_TABLES]
     return reduce(DataFrame.unionByName, parts)
@@ -46,19 +52,17 @@ def write_validated(spark: SparkSession, root: str, dest: str) -> DataFrame:
     """Write kept rows per table (``dest/kept/<table>``, by snapshot), the
     quarantined rows (``dest/quarantine/<table>``) and the counts
     (``dest/stats``). A rerun replaces only the snapshots it writes."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    # Snapshot ids are names (yyyyMMdd text), never numbers.
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     for t in EXPORT_TABLES:
         d = _distinct_with_copies(read_table(spark, root, t), t).persist()
         (d.filter(~F.col("_incomplete")).drop("_copies", "_incomplete")
-         .write.mode("overwrite").partitionBy("snapshot_id").parquet(f"{dest}/kept/{t}"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_id").parquet(f"{dest}/kept/{t}"))
         quarantine = d.filter(F.col("_incomplete") | (F.col("_copies") > 1)).select(
             *[c for c in d.columns if not c.startswith("_")],
             F.col("_copies").alias("copies"),
             F.when(F.col("_incomplete"), "missing_required").otherwise("repeated").alias("reason"))
         quarantine.write.mode("overwrite").parquet(f"{dest}/quarantine/{t}")
         d.unpersist()
-    stats = export_validation(spark, root)
+    stats = export_counts(spark, root)
     stats.write.mode("overwrite").parquet(f"{dest}/stats")
-    return spark.read.parquet(f"{dest}/stats")
+    return spark.read.schema(stats.schema).parquet(f"{dest}/stats")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,12 +39,14 @@ _LOCAL_DIRS: dict[str, str] = {}
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a fresh folder under the
-    system temporary directory is made once per application and used instead.
+    Only a local session may leave the setting out; it then gets a fresh folder
+    under the system temporary directory, once per application.
     RDD checkpoints of the session go to the same place.
     """
     sc = spark.sparkContext
     base = sc.getConf().get(CHECKPOINT_CONF, None)
+    if not base and not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not base:
         app = sc.applicationId
         if app not in _LOCAL_DIRS:
@@ -57,3 +60,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder for intermediate tables under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table in the shared scratch folder and return it as written."""
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,9 +24,8 @@ def write_extract(df: DataFrame, dest: str, fmt: str = "parquet",
                   partition_by: str = "snapshot_id") -> None:
     """Write a table partitioned by snapshot; a rerun replaces only the snapshots
     present in ``df`` (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    w = df.write.mode("overwrite").partitionBy(partition_by)
+    w = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by))
     if fmt == "csv":
         w.options(**CSV_OPTIONS).csv(dest)
     elif fmt == "parquet":

@@ -54,6 +54,18 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None
         return None
 
 
+def store_buckets(spark: SparkSession, store: str, buckets: int) -> int:
+    """The bucket count the store was made with; ``buckets`` only decides for a new one.
+
+    Lines already filed would otherwise be looked for in the wrong bucket.
+    """
+    made = _read_or_none(spark, f"{store}/buckets", "buckets int")
+    if made is None:
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(f"{store}/buckets")
+        return buckets
+    return made.first().buckets
+
+
 def digest_batch(store: str, buckets: int):
     """The ``foreachBatch`` function for a given store folder."""
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +103,7 @@ def start_alert_digest_stream(spark: SparkSession, source: str, store: str, chec
     """
     stream = (spark.readStream.schema(SCHEMAS["alert_lines"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    writer = (stream.writeStream.foreachBatch(digest_batch(store, buckets))
+    writer = (stream.writeStream.foreachBatch(digest_batch(store, store_buckets(spark, store, buckets)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")

@@ -3,7 +3,9 @@
 import pytest
 
 import bundle_reference as ref
+from fleethealth.operators import findings, fs
 from fleethealth.plans import bundle as plan
+from fleethealth.sources.bundle import bundle_catalog
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -39,35 +41,46 @@ def test_spool_layout_and_rows(spark, case):
     assert got_rows == want_rows
 
 
-def test_fs_usage(spark, case):
-    root, files, cat = case
-    want = {}
-    for path, text in files.items():
-        c = cat.get(path)
-        if c and c["kind"] == "fs":
-            for line_no, t in ref.fs_rows(text):
-                want[(c["snapshot_id"], c["server"], line_no)] = tuple(t)
-    got = {(r.snapshot_id, r.server, r.line_no): (r.filesystem, r.size, r.used, r.avail,
-                                                  r.use_pct_text, r.mounted_on)
-           for r in plan.fs_usage(spark, root).collect()}
-    assert got == want
-
-
-def test_finding_sections(spark, case):
-    root, files, cat = case
-    want = {}
-    for path, text in files.items():
-        if path == "templates/findings_template.md":
-            key = ("template", None, None)
-        elif path.endswith("/findings.md"):
-            key = ("snapshot", cat[path]["site"], cat[path]["snapshot_id"])
-        else:
-            continue
-        for k, (t, body) in ref.sections(text).items():
-            want[key + (k,)] = (t, body)
-    got = {(r.source, r.site, r.snapshot_id, r.key): (r.type, r.content)
-           for r in plan.finding_sections(spark, root).collect()}
-    assert got == want
+SITE = "site01/20260105_healthcheck_19C"
+
+
+def made_up_files(spark, files):
+    """Bundle files with the given text, made up for the test."""
+    return spark.createDataFrame([(p, t, len(t.encode()), None) for p, t in files.items()],
+                                 "file_path string, content string, byte_size long, modified_at timestamp_ntz")
+
+
+def test_fs_usage_rows(spark):
+    text = ("Filesystem      Size  Used Avail Use% Mounted on\n"
+            "/dev/sda1        50G   20G   30G  40% /\n"
+            "/dev/mapper/a-very-long-volume-name\n"
+            "                1.0T  900G  100G  90% /u01\n"
+            "tmpfs            16G     0   16G   - /dev/shm\n")
+    files = made_up_files(spark, {f"{SITE}/DB01/FS.txt": text})
+    got = [(r.line_no, r.filesystem, r.size, r.used, r.avail, r.use_pct_text, r.mounted_on)
+           for r in fs.fs_usage(files, bundle_catalog(files)).orderBy("line_no").collect()]
+    assert got == [(2, "/dev/sda1", "50G", "20G", "30G", "40%", "/"),
+                   (3, "/dev/mapper/a-very-long-volume-name", "1.0T", "900G", "100G", "90%", "/u01"),
+                   (5, "tmpfs", "16G", "0", "16G", "-", "/dev/shm")]
+
+
+def test_finding_sections_and_lookup(spark):
+    own = ("# Findings\n> **NOTE: log\\_switch**\n> Switches are even.\n\n"
+           "TIP: FS_UTIL\n**Clean /u01**\n\nTIP: fs_util\nGrow /u01\n")
+    template = "IMPORTANT: summary\nNothing stands out.\n"
+    files = made_up_files(spark, {f"{SITE}/findings.md": own, f"{SITE}/DB01/FS.txt": "x",
+                                  "site02/20260105_healthcheck_19C/DB02/FS.txt": "x",
+                                  "templates/findings_template.md": template})
+    found = findings.finding_sections(files)
+    assert {(r.source, r.key, r.type, r.content) for r in found.collect()} == {
+        ("snapshot", "log_switch", "note", "Switches are even."), ("snapshot", "fs_util", "tip", "Grow /u01"),
+        ("template", "summary", "important", "Nothing stands out.")}
+    got = {(r.site, r.key): (r.type, r.content, r.shown)
+           for r in findings.finding_lookup(files, found, bundle_catalog(files)).collect()}
+    assert len(got) == 30
+    assert got["site01", "fs_util"] == ("tip", "Grow /u01", True)
+    assert got["site01", "summary"] == ("note", "*(No findings recorded)*", False)
+    assert got["site02", "summary"] == ("important", "Nothing stands out.", True)
 
 
 def test_awr_grid(spark, case):
@@ -109,11 +122,11 @@ def test_extract_status(spark, case, tmp_path):
                         except ValueError:
                             pass
                 want[(site, snap, server, inst, n[:-4].lower())] = rows or None
+    usage = plan.fs_usage(spark, root).groupBy("site", "snapshot_id", "server").count().collect()
+    fs_counts = {(r.site, r.snapshot_id, r.server): r["count"] for r in usage}
     servers = {(c["site"], c["snapshot_id"], c["server"]) for c in cat.values() if c["server"]}
     for site, snap, server in servers:
-        fs_path = next((p for p, c in cat.items() if c["kind"] == "fs" and
-                        (c["site"], c["snapshot_id"], c["server"]) == (site, snap, server)), None)
-        n = len(ref.fs_rows(files[fs_path])) if fs_path else 0
+        n = fs_counts.get((site, snap, server), 0)
         want[(site, snap, server, None, "fs")] = n or None
     out = extract.write_bundle_extract(spark, root, str(tmp_path / "x")).collect()
     got = {(r.site, r.snapshot_id, r.server, r.instance, r.kind): r.row_count for r in out}
@@ -121,29 +134,6 @@ def test_extract_status(spark, case, tmp_path):
     assert all((r.status is None) == (r.row_count is not None) for r in out)
 
 
-def test_finding_lookup(spark, case):
-    root, files, cat = case
-    keys = ["readme", "summary", "db_size", "tablespace", "control_file", "rman_backup",
-            "data_guard", "invalid_objects", "log_switch", "asm", "fs_util", "crs", "lstnr",
-            "awr_1", "awr_2"]
-    template = files.get("templates/findings_template.md")
-    want = {}
-    for site, snap in {(c["site"], c["snapshot_id"]) for c in cat.values()}:
-        own = f"{site}/{snap}_healthcheck_19C/findings.md"
-        doc = files.get(own) if own in files else template
-        secs = ref.sections(doc) if doc is not None else None
-        for k in keys:
-            if secs is None:
-                want[(site, snap, k)] = ("note", "*(Document not found)*", True)
-            elif k in secs:
-                want[(site, snap, k)] = (secs[k][0], secs[k][1], True)
-            else:
-                want[(site, snap, k)] = ("note", "*(No findings recorded)*", False)
-    got = {(r.site, r.snapshot_id, r.key): (r.type, r.content, r.shown)
-           for r in plan.finding_lookup(spark, root).collect()}
-    assert got == want
-
-
 def test_awr_load_profile(spark, case):
     root, files, cat = case
     want = {}

@@ -31,6 +31,38 @@ def test_health_checks_resume_after_partial_run(spark, sf001, tmp_path):
     assert set(per_check) == {"physical_size", "logical_size"}
 
 
+def test_health_checks_redo_late_and_changed_exports(spark, sf001, tmp_path):
+    """A database whose files arrive late, then a changed row, then nothing new."""
+    from fleethealth.sources.exports import EXPORT_TABLES, read_table
+    root, dest = tmp_path / "exports", str(tmp_path / "checks")
+    one = {k: checks.CHECKS[k] for k in ("physical_size", "segment_top_growers", "backup_failure_streaks")}
+    late = read_table(spark, sf001, "data_files").agg(F.max("db")).first()[0]
+
+    def export(table, rows):
+        rows.write.mode("overwrite").parquet(str(root / f"{table}.parquet"))
+
+    for name in EXPORT_TABLES:
+        export(name, read_table(spark, sf001, name).filter(F.col("db") != late))
+    checks.write_health_checks(spark, str(root), dest, one)
+    for name in EXPORT_TABLES:
+        export(name, read_table(spark, sf001, name))
+    manifest = sorted(checks.write_health_checks(spark, str(root), dest, one).collect())
+    sizes = lambda df: {(r.snapshot_id, r.db): r.physical_gb for r in df.collect()}
+    want = catalog.physical_size(spark, sf001)
+    read = lambda: sizes(spark.read.schema(want.schema).parquet(f"{dest}/physical_size"))
+    assert read() == sizes(want)
+    assert len(manifest) == 3 * len({r.snapshot_id for r in manifest})
+    never = {k: lambda t: 1 / 0 for k in one}
+    assert sorted(checks.write_health_checks(spark, str(root), dest, never).collect()) == manifest
+    last = max(r.snapshot_id for r in manifest)
+    export("data_files", read_table(spark, sf001, "data_files").withColumn(
+        "bytes", F.when(F.col("snapshot_id") == last, F.col("bytes") * 2).otherwise(F.col("bytes"))))
+    before = read()
+    checks.write_health_checks(spark, str(root), dest, one)
+    changed = {k for k, r in read().items() if r != before[k]}
+    assert changed and {s for s, _ in changed} == {last}
+
+
 def test_write_validated(spark, odd, tmp_path):
     import pyarrow.parquet as pq
 
