@@ -7,6 +7,7 @@ passage counts, and the weighted mean of the passages is scored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -131,7 +132,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, key:
     features = passages(pa.array([""]))[0].shape[1]
     model = PassageAttention(features)
     if len(found):
-        order = np.argsort([hash(r.tobytes()) for r in (np.asarray(f.values)[:features] for f in found["features"])], kind="stable")
+        order = np.argsort([zlib.crc32(r.tobytes()) for r in (np.asarray(f.values)[:features] for f in found["features"])], kind="stable")
         bags = [np.asarray(found["features"][int(i)].values, np.float32).reshape(-1, features) for i in order]
         starts = np.concatenate([[0], np.cumsum([len(b) for b in bags])])
         model.fit(np.concatenate(bags), starts, found["label"].to_numpy()[order])
