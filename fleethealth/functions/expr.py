@@ -91,3 +91,8 @@ def ordered_join(value: Column, order: Sequence[Column], sep: str, keep: Column
 
 def fmt_ts(c: Column, pattern: str) -> Column:
     return F.date_format(c, pattern)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one wall-clock time to another, with microseconds, in any session zone."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")

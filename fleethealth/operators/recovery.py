@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleethealth.functions.expr import GB
+from fleethealth.functions.expr import GB, MB, seconds_between
 
 K = ["snapshot_id", "db"]
 HOURS = [f"{h:02d}" for h in range(24)]
@@ -62,6 +62,58 @@ def standby_gap(databases: DataFrame, archived_log: DataFrame) -> DataFrame:
             .withColumn("gap", F.col("last_seq_primary") - F.col("last_seq_applied")))
 
 
+def standby_apply_backlog(archived_log: DataFrame, databases: DataFrame) -> DataFrame:
+    """Redo of the current incarnation that was sent to a standby but not applied
+    there: logs, GB and hours at risk per destination and thread.
+
+    A standby that has never applied a log has everything pending, which
+    ``standby_gap`` leaves out. A log delivered in several rows counts once, by
+    its largest row.
+    """
+    thread = [*K, "dest_id", "thread_no"]
+    cur = first_instance(databases).select(*K, "resetlogs_change_no")
+    sent = archived_log.filter(F.col("standby_dest") == "YES").join(cur, [*K, "resetlogs_change_no"])
+    logs = sent.groupBy(*thread, "sequence_no").agg(
+        F.max(F.col("blocks") * F.col("block_size")).alias("size"),
+        F.min("first_time").alias("first_time"),
+        F.max(F.when(F.col("applied") == "YES", F.col("sequence_no"))).alias("applied_no"))
+    logs = logs.withColumn("last", F.max("applied_no").over(Window.partitionBy(*thread)))
+    pending = F.col("last").isNull() | (F.col("sequence_no") > F.col("last"))
+    found = logs.groupBy(*thread).agg(
+        F.max("sequence_no").alias("last_sent"), F.max("last").alias("last_applied"),
+        F.count(F.when(pending, 1)).alias("pending_logs"),
+        (F.coalesce(F.sum(F.when(pending, F.col("size"))), F.lit(0)) / GB).alias("pending_gb"),
+        F.min(F.when(pending, F.col("first_time"))).alias("oldest_pending"))
+    hours = seconds_between(F.col("oldest_pending"), F.col("as_of")).cast("double") / 3600
+    return found.join(collection_times(databases), K).select(
+        *found.columns, hours.alias("exposure_hours"))
+
+
+def redo_log_sizing(log_history: DataFrame, databases: DataFrame, log: DataFrame,
+                    per_hour: int = 4, days: int = 40) -> DataFrame:
+    """Per redo thread: switches, the busiest hour, and the log size at which that
+    hour would have had ``per_hour`` switches.
+
+    Covers the same days as ``log_switch_matrix``, but counts a switch once
+    however many instances of a cluster report it.
+    """
+    thread = [*K, "thread_no"]
+    day = F.to_date("first_time").cast("timestamp_ntz")
+    kept = (log_history.join(collection_times(databases), K)
+            .filter(day > F.col("as_of") - F.make_dt_interval(F.lit(days))))
+    hour = day + F.make_dt_interval(F.lit(0), F.hour("first_time"))
+    hourly = (kept.select(*thread, "sequence_no", "first_time").distinct()
+              .groupBy(*thread, hour.alias("hour")).agg(F.count(F.lit(1)).alias("n")))
+    peaks = hourly.groupBy(*thread).agg(
+        F.sum("n").alias("switches"), F.max(F.struct("n", "hour")).alias("peak"),
+        F.count(F.when(F.col("n") > per_hour, 1)).alias("busy_hours"))
+    sizes = log.groupBy(*thread).agg((F.min("bytes") / MB).alias("log_mb"))
+    advised = F.greatest("log_mb", F.col("log_mb") * F.col("peak.n") / per_hour)
+    return peaks.join(sizes, thread, "left").select(
+        *thread, "switches", F.col("peak.n").alias("peak_switches"),
+        F.col("peak.hour").alias("peak_hour"), "busy_hours", "log_mb", advised.alias("advised_mb"))
+
+
 def archive_volume(archived_log: DataFrame, databases: DataFrame, days: int = 7) -> DataFrame:
     """Archived redo GB per completion day within ``days`` before collection.
     All destinations count, so a log shipped to a standby counts twice."""

@@ -149,6 +149,27 @@ def session_blocking_chains(sessions: DataFrame, checkpoint_every: int = 4) -> D
         in_cycle.alias("in_cycle"))
 
 
+def contended_objects(chains: DataFrame, sessions: DataFrame, locked: DataFrame,
+                      objects: DataFrame) -> DataFrame:
+    """Objects locked by the sessions at the head of blocking chains, with how many
+    sessions wait behind those and how long.
+
+    ``chains`` are the rows of ``session_blocking_chains``. Which lock a session
+    waits for is not exported, so it counts for every object its root locks.
+    """
+    waits = sessions.select(*KI, "sid", "seconds_in_wait")
+    roots = (chains.filter(~F.col("in_cycle")).join(waits, [*KI, "sid"])
+             .groupBy(*KI, F.col("root_sid").alias("session_id"))
+             .agg(F.count(F.lit(1)).alias("behind"), F.max("seconds_in_wait").alias("longest")))
+    held = locked.select(*KI, "session_id", "object_id").distinct().join(roots, [*KI, "session_id"])
+    found = held.groupBy(*K, "object_id").agg(
+        F.count(F.lit(1)).alias("holders"), F.sum("behind").alias("waiting"),
+        F.max("longest").alias("max_wait_s"))
+    names = objects.select(*K, "object_id", "owner", "object_name", "object_type")
+    return found.join(names, [*K, "object_id"], "left").select(
+        *K, "object_id", "owner", "object_name", "object_type", "holders", "waiting", "max_wait_s")
+
+
 #: Idle bands in the order of the idle label's units.
 IDLE_BANDS = ("seconds", "minutes", "hours", "days")
 

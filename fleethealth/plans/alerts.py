@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleethealth.operators import alerts as al
+from fleethealth.operators import changes, incidents, shipping
 from fleethealth.session import written
 from fleethealth.sources.alert_lines import alert_line_order as _line_order
 from fleethealth.sources.alert_lines import chunked_line_order
-from fleethealth.sources.exports import read_table
+from fleethealth.sources.exports import Tables, read_table
 
 #: Default report window of the digest (whole days, inclusive).
 WINDOW_START, WINDOW_END = "2026-01-12", "2026-01-25"
@@ -104,3 +105,18 @@ def write_alert_tables(spark: SparkSession, root: str, dest: str, start: str = W
 
 def alert_error_trend(spark: SparkSession, root: str) -> DataFrame:
     return al.alert_error_trend(alert_notable(spark, root))
+
+
+def alert_shipping_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return shipping.alert_shipping_gaps(t.alert_lines, t.log_checks)
+
+
+def instance_restart_context(spark: SparkSession, root: str) -> DataFrame:
+    restarts = changes.instance_restarts(Tables(spark, root).instances)
+    return incidents.instance_restart_context(restarts, alert_notable(spark, root))
+
+
+def backup_failure_context(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return incidents.backup_failure_context(t.backup_jobs, t.databases, alert_notable(spark, root))

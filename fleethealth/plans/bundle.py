@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleethealth.operators import awr, findings, fs, spool
+from fleethealth.operators import awr, crs, findings, fs, spool
 from fleethealth.sources import bundle as bd
 from fleethealth.sources.exports import read_table
 
@@ -108,3 +108,8 @@ def awr_load_profile(spark: SparkSession, root: str) -> DataFrame:
 def awr_top_waits(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
     return awr.awr_top_waits(files, bd.bundle_catalog(files))
+
+
+def cluster_resource_status(spark: SparkSession, root: str) -> DataFrame:
+    files = _files(spark, root)
+    return crs.cluster_resource_status(files, bd.bundle_catalog(files))

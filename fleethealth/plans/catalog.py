@@ -6,11 +6,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleethealth.operators import changes
 from fleethealth.operators import objects as obj
 from fleethealth.operators import profiles
 from fleethealth.operators import recovery as rec
 from fleethealth.operators import sessions as ses
 from fleethealth.operators import storage as st
+from fleethealth.operators import views
 from fleethealth.sources.exports import Tables
 
 
@@ -165,3 +167,36 @@ def tablespace_growth_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def session_idle_trend(spark: SparkSession, root: str) -> DataFrame:
     return ses.session_idle_trend(Tables(spark, root).sessions)
+
+
+def standby_apply_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rec.standby_apply_backlog(t.archived_log, t.databases)
+
+
+def redo_log_sizing(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rec.redo_log_sizing(t.log_history, t.databases, t.log)
+
+
+def redo_log_groups(spark: SparkSession, root: str) -> DataFrame:
+    return views.redo_log_groups(Tables(spark, root).log)
+
+
+def locked_objects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return views.locked_objects(t.locked_object, t.sessions, t.objects, t.instances)
+
+
+def contended_objects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ses.contended_objects(ses.session_blocking_chains(t.sessions), t.sessions,
+                                 t.locked_object, t.objects)
+
+
+def parameter_listing(spark: SparkSession, root: str) -> DataFrame:
+    return views.parameter_listing(Tables(spark, root).parameter)
+
+
+def parameter_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.parameter_changes(Tables(spark, root).parameter)

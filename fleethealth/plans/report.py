@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleethealth.operators import fs, recovery, spool, storage
+from fleethealth.operators import changes, fs, objects, recovery, spool, storage
 from fleethealth.operators import verdicts as vd
+from fleethealth.plans.extract import run_folder
 from fleethealth.sources import bundle as bd
 from fleethealth.sources.exports import Tables
 
@@ -116,7 +117,7 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
     null. The report renders straight from it."""
     from pyspark.sql import functions as F
 
-    from fleethealth.operators import findings, objects
+    from fleethealth.operators import findings
     i = _Inputs(spark, root)
     t = i.t
     summary = vd.executive_summary(i.verdicts())
@@ -160,3 +161,24 @@ def write_health_report(spark: SparkSession, root: str, dest: str) -> DataFrame:
     (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_id").parquet(dest))
     return spark.read.schema(data.schema).parquet(dest)
+
+
+def fleet_verdict_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts that got better or worse since the previous snapshot."""
+    return changes.verdict_changes(vd.executive_summary(_Inputs(spark, root).verdicts()))
+
+
+def write_weekly_changes(spark: SparkSession, root: str, dest: str) -> DataFrame:
+    """Write the weekly list of changes by snapshot and return it as written.
+    A rerun replaces the snapshots it writes."""
+    t = Tables(spark, root)
+    data = changes.weekly_changes(
+        fleet_verdict_changes(spark, root), changes.instance_restarts(t.instances),
+        changes.parameter_changes(t.parameter), objects.invalid_object_changes(t.objects))
+    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_id").parquet(dest))
+    return spark.read.schema(data.schema).parquet(dest).select(data.columns)
+
+
+def weekly_change_report(spark: SparkSession, root: str) -> DataFrame:
+    return write_weekly_changes(spark, root, run_folder(spark, "weekly_change_report", root))

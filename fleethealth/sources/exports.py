@@ -59,6 +59,17 @@ SCHEMAS: dict[str, StructType] = {
         ("program", S), ("type", S), ("sql_id", S), ("sql_address", S), ("paddr", S),
         ("blocking_session", L), ("wait_class", S), ("event", S), ("seconds_in_wait", L),
         ("last_call_et", L), ("logon_time", T)),
+    "log": _schema(
+        ("snapshot_id", S), ("db", S), ("inst_id", L), ("group_no", L), ("thread_no", L),
+        ("sequence_no", L), ("bytes", L), ("block_size", L), ("members", L), ("archived", S),
+        ("status", S), ("first_change_no", L), ("first_time", T)),
+    "locked_object": _schema(
+        ("snapshot_id", S), ("db", S), ("inst_id", L), ("session_id", L), ("object_id", L),
+        ("oracle_username", S), ("os_user_name", S), ("locked_mode", L)),
+    "parameter": _schema(
+        ("snapshot_id", S), ("db", S), ("inst_id", L), ("name", S), ("type", S), ("value", S)),
+    "log_checks": _schema(
+        ("log_path", S), ("checked_at", T), ("host", S), ("modified_at", T)),
     "alert_lines": _schema(
         ("log_path", S), ("line_no", L), ("line", S), ("host", S), ("shipped_at", T)),
     "bundle_files": _schema(
@@ -67,7 +78,7 @@ SCHEMAS: dict[str, StructType] = {
         ("conv_id", L), ("turn", L), ("role", S), ("text", S)),
 }
 
-#: The ten exported catalog views.
+#: The ten catalog views that every site exports.
 EXPORT_TABLES = ("data_files", "free_space", "segments", "objects", "databases", "instances",
                  "archived_log", "log_history", "backup_jobs", "sessions")
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("data_files", "free_space", "segments", "objects", "databases", "instances",
           "archived_log", "log_history", "backup_jobs", "sessions", "alert_lines",
-          "bundle_files", "conversations")
+          "bundle_files", "conversations", "log", "locked_object", "parameter", "log_checks")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

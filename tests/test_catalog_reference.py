@@ -13,7 +13,8 @@ CHECKED = [
     "session_logon", "backup_duration_stats", "standby_lag_trend", "segment_top_growers",
     "invalid_object_changes", "fleet_storage_rollup", "backup_failure_streaks",
     "tablespace_days_to_full", "archive_rate_anomaly", "tablespace_heat", "log_switch_heat",
-    "backup_recency", "session_idle_trend",
+    "backup_recency", "session_idle_trend", "standby_apply_backlog", "redo_log_sizing",
+    "parameter_changes", "contended_objects",
 ]
 
 
@@ -58,6 +59,8 @@ MORE = {"alert_line_order": "alerts", "alert_blocks": "alerts", "alert_notable":
         "alert_window": "alerts", "alert_bad_stamps": "alerts", "alert_digest": "alerts",
         "alert_ora_daily": "alerts", "alert_message_templates": "alerts", "alert_incidents": "alerts",
         "alert_error_trend": "alerts", "alert_top_templates_approx": "alerts", "bundle_catalog": "bundle", "latest_snapshots": "bundle",
+        "alert_shipping_gaps": "alerts", "instance_restart_context": "alerts",
+        "backup_failure_context": "alerts", "cluster_resource_status": "bundle",
         "host_capture_texts": "bundle", "database_role_label": "catalog"}
 
 
