@@ -61,9 +61,19 @@ def stamp_time(stamp: Column) -> Column:
                   text.try_cast("timestamp_ntz"))
 
 
-def _numbered_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
+def window_bounds(start: str, end: str) -> tuple[Column, Column]:
+    """``start`` 00:00:00 and the midnight after ``end``."""
+    return (F.to_date(F.lit(start)).cast("timestamp_ntz"),
+            F.date_add(F.to_date(F.lit(end)), 1).cast("timestamp_ntz"))
+
+
+def _numbered_lines(lines: DataFrame, chunk_lines: int,
+                    period: tuple[str, str] | None = None) -> DataFrame:
     """Stripped non-empty lines with ``block_no`` (rank of the governing stamp)
-    and ``is_stamp``; lines before a log's first stamp have a null ``block_no``."""
+    and ``is_stamp``; lines before a log's first stamp have a null ``block_no``.
+
+    With ``period`` (first and last day) only the lines of blocks timed in it are kept.
+    """
     chunk = F.col("chunk") if "chunk" in lines.columns else chunk_of(F.col("line_no"), chunk_lines)
     df = (lines.select("log_path", "line_no", strip_ws(F.col("line")).alias("text"),
                        chunk.alias("chunk"))
@@ -72,13 +82,22 @@ def _numbered_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
     w_in = (Window.partitionBy("log_path", "chunk").orderBy("line_no")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     df = df.withColumn("local_rank", F.count(F.when(F.col("is_stamp"), 1)).over(w_in))
+    stamp = F.when(F.col("is_stamp"), F.col("text"))
     chunks = df.groupBy("log_path", "chunk").agg(
-        F.count(F.when(F.col("is_stamp"), 1)).alias("n_stamps"))
+        F.count(F.when(F.col("is_stamp"), 1)).alias("n_stamps"),
+        F.max_by(stamp, F.when(F.col("is_stamp"), F.col("line_no"))).alias("last_stamp"))
     w_c = (Window.partitionBy("log_path").orderBy("chunk")
            .rowsBetween(Window.unboundedPreceding, -1))
     chunks = chunks.select("log_path", "chunk",
-                           F.coalesce(F.sum("n_stamps").over(w_c), F.lit(0)).alias("carry"))
+                           F.coalesce(F.sum("n_stamps").over(w_c), F.lit(0)).alias("carry"),
+                           F.last("last_stamp", ignorenulls=True).over(w_c).alias("carried_stamp"))
+    if period:
+        df = df.withColumn("local_stamp", F.last(stamp, ignorenulls=True).over(w_in))
     df = df.join(chunks, ["log_path", "chunk"], "inner")
+    if period:
+        lo, hi = window_bounds(*period)
+        time = stamp_time(F.coalesce("local_stamp", "carried_stamp"))
+        df = df.filter((time >= lo) & (time < hi))
     block_no = F.col("carry") + F.col("local_rank")
     return df.select("log_path", "line_no", "text", "is_stamp",
                      F.when(block_no > 0, block_no).alias("block_no"))
@@ -87,14 +106,16 @@ def _numbered_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
 CHUNK_LINES = 1 << 16
 
 
-def stamp_blocks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def stamp_blocks(lines: DataFrame, chunk_lines: int = CHUNK_LINES,
+                 period: tuple[str, str] | None = None) -> DataFrame:
     """Every stamp line with its block: ``block_no, stamp_line_no, stamp,
     block_time, message, body_lines`` (blocks with no body included).
 
     ``lines`` are ordered lines (one copy per line); when they carry the
     ``chunk`` column of ``chunked_line_order`` that partitioning is reused.
+    With ``period`` (first and last day) messages are built for its blocks only.
     """
-    df = _numbered_lines(lines, chunk_lines).filter(F.col("block_no").isNotNull())
+    df = _numbered_lines(lines, chunk_lines, period).filter(F.col("block_no").isNotNull())
     body = F.when(~F.col("is_stamp"), F.struct("line_no", "text"))
     agg = df.groupBy("log_path", "block_no").agg(
         F.min(F.when(F.col("is_stamp"), F.col("line_no"))).alias("stamp_line_no"),
@@ -107,9 +128,11 @@ def stamp_blocks(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
         F.size("_body").cast("long").alias("body_lines"))
 
 
-def alert_blocks(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
-    """Blocks with a non-empty message, from ordered lines (``alert_line_order``)."""
-    return stamp_blocks(lines, chunk_lines).filter(F.col("body_lines") > 0).select(*BLOCK_COLS)
+def alert_blocks(lines: DataFrame, chunk_lines: int = CHUNK_LINES,
+                 period: tuple[str, str] | None = None) -> DataFrame:
+    """Blocks with a non-empty message, from ordered lines (``alert_line_order``);
+    with ``period``, those timed from its first through its last day."""
+    return stamp_blocks(lines, chunk_lines, period).filter(F.col("body_lines") > 0).select(*BLOCK_COLS)
 
 
 def bad_stamps(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
@@ -120,8 +143,7 @@ def bad_stamps(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
 
 def alert_window(blocks: DataFrame, start: str, end: str) -> DataFrame:
     """Blocks timed from ``start`` 00:00:00 through ``end`` 23:59:59.999999."""
-    lo = F.to_date(F.lit(start)).cast("timestamp_ntz")
-    hi = F.date_add(F.to_date(F.lit(end)), 1).cast("timestamp_ntz")
+    lo, hi = window_bounds(start, end)
     return blocks.filter((F.col("block_time") >= lo) & (F.col("block_time") < hi))
 
 

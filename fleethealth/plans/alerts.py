@@ -40,7 +40,7 @@ def alert_bad_stamps(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_window(spark: SparkSession, root: str, start: str = WINDOW_START,
                  end: str = WINDOW_END) -> DataFrame:
-    return al.alert_window(alert_blocks(spark, root), start, end)
+    return al.alert_blocks(_lines(spark, root), period=(start, end))
 
 
 def alert_notable(spark: SparkSession, root: str) -> DataFrame:

@@ -98,8 +98,7 @@ def write_bundle_extract(spark: SparkSession, root: str, dest: str, parallel: in
 
     def digest() -> None:
         lines = chunked_line_order(read_table(spark, root, "alert_lines"), al.CHUNK_LINES)
-        d = al.alert_digest(al.alert_notable(al.alert_window(al.alert_blocks(lines),
-                                                             "2026-01-12", "2026-01-25")))
+        d = al.alert_digest(al.alert_notable(al.alert_blocks(lines, period=("2026-01-12", "2026-01-25"))))
         (d.orderBy(F.desc("occurrences"), F.asc("message"))
          .write.mode("overwrite").parquet(f"{dest}/alert_digest"))
 

@@ -46,6 +46,16 @@ def test_chunking_does_not_change_blocks(spark, case):
     assert a == b
 
 
+def test_window_is_cut_before_messages_are_built(spark, case):
+    lines = plan.alert_line_order(spark, case[0])
+    period = ("2026-01-12", "2026-01-18")
+    early = al.alert_blocks(lines, chunk_lines=7, period=period)
+    late = al.alert_window(al.alert_blocks(lines), *period)
+    assert sorted(early.collect()) == sorted(late.collect()) and late.count()
+    text = early._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("collect_list") < text.index("2026-01-12")  # the filter lies below
+
+
 def test_digest(spark, case):
     root, _, _, blocks, _ = case
     got = {(r.log_path, r.message): (r.occurrences, r.timestamps)
