@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from fleethealth.operators import changes, fs, objects, recovery, spool, storage
+from fleethealth.operators import awr, changes, findings, fs, objects, recovery, spool, storage
 from fleethealth.operators import verdicts as vd
 from fleethealth.plans.extract import run_folder
 from fleethealth.sources import bundle as bd
@@ -98,15 +100,19 @@ def fleet_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _as_cells(df: DataFrame, part: str, section: str, entity: str, order: list,
-              cols: list[str], per_entity: bool = True) -> DataFrame:
-    """Rows of one report part as ``map<column, text>``; null cells become ''."""
-    from pyspark.sql import functions as F
-    from pyspark.sql.window import Window
-    cells = F.create_map(*[x for c in cols
-                           for x in (F.lit(c), F.coalesce(F.col(c).cast("string"), F.lit("")))])
-    keys = ["snapshot_id", entity] if per_entity else ["snapshot_id"]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.select(F.col("snapshot_id"), F.lit(part).alias("part"), F.lit(section).alias("section"),
+              cells: list[str] | F.Column) -> DataFrame:
+    """Rows of one report part as ``map<column, text>``; null cells become ''.
+
+    Rows are numbered within their site, snapshot, server and entity, so two
+    sites that name a server alike stay apart. Exports carry no site.
+    """
+    if isinstance(cells, list):
+        cells = F.create_map(*[x for c in cells
+                               for x in (F.lit(c), F.coalesce(F.col(c).cast("string"), F.lit("")))])
+    place = [c for c in ("site", "server") if c in df.columns]
+    w = Window.partitionBy(*place, "snapshot_id", entity).orderBy(*order)
+    where = [F.col(c) if c in place else F.lit(None).cast("string").alias(c) for c in ("site", "server")]
+    return df.select(F.col("snapshot_id"), *where, F.lit(part).alias("part"), F.lit(section).alias("section"),
                      F.upper(F.col(entity).cast("string")).alias("entity"),
                      F.row_number().over(w).alias("row_no"), cells.alias("cells"))
 
@@ -114,16 +120,23 @@ def _as_cells(df: DataFrame, part: str, section: str, entity: str, order: list,
 def health_report(spark: SparkSession, root: str) -> DataFrame:
     """Each snapshot's report data in one long table: ``part`` is ``summary``,
     ``detail`` or ``finding``; ``cells`` maps column names to text, blank for
-    null. The report renders straight from it."""
-    from pyspark.sql import functions as F
-
-    from fleethealth.operators import findings
+    null. The report renders straight from it. Cluster and listener captures
+    appear as their whole text, workload reports as the cells of their blocks."""
     i = _Inputs(spark, root)
     t = i.t
     summary = vd.executive_summary(i.verdicts())
+    sizes = storage.physical_size(t.data_files).join(storage.logical_size(t.segments), ["snapshot_id", "db"], "full")
+    texts = bd.host_capture_texts(i.files, i.cat)
+    workload = awr.awr_blocks(awr.awr_grid(awr.awr_cells(i.files, i.cat)))
     parts = [
         _as_cells(summary, "summary", "SUMMARY", "entity", ["section_no", "entity"],
-                  ["section", "entity", "status", "offenders", "message"], per_entity=False),
+                  ["section_no", "section", "entity", "status", "offenders", "message"]),
+        _as_cells(sizes, "detail", "DB SIZE", "db", ["db"], ["physical_gb", "logical_gb"]),
+        _as_cells(texts.filter("kind = 'crs'"), "detail", "CRS", "server", ["content"], ["content"]),
+        _as_cells(texts.filter("kind = 'lstnr'"), "detail", "LISTENER", "server", ["content"], ["content"]),
+        _as_cells(workload.join(i.cat, "file_path"), "detail", "AWR", "instance", ["block_no", "row_no"],
+                  F.map_from_entries(F.transform("cells", lambda c, n: F.struct(
+                      (n + 1).cast("string"), F.coalesce(c, F.lit("")))))),
         _as_cells(i.capacity, "detail", "TABLESPACE", "db", [F.desc("upercent"), "tablespace_name"],
                   ["tablespace_name", "cur_mb", "max_mb", "total_used", "total_free", "upercent"]),
         _as_cells(i.recent.filter("window_days = 4"), "detail", "BACKUP", "db",

@@ -92,3 +92,21 @@ def test_health_report_summary_and_write(spark, sf001, tmp_path):
     written = report.write_health_report(spark, sf001, str(tmp_path / "report"))
     assert written.count() == data.count()
     data.unpersist()
+
+
+def test_report_keeps_sites_apart(spark, sf001, tmp_path):
+    """The same collector files from two sites: each site gets the same rows of its own."""
+    from fleethealth.plans import report
+    from fleethealth.sources.exports import EXPORT_TABLES, read_table
+    for name in EXPORT_TABLES:
+        read_table(spark, sf001, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    files = read_table(spark, sf001, "bundle_files")
+    one = files.filter("file_path like 'site00/20260105%'")
+    twin = one.withColumn("file_path", F.regexp_replace("file_path", "^site00", "site77"))
+    one.union(twin).write.parquet(str(tmp_path / "bundle_files.parquet"))
+    rows = report.health_report(spark, str(tmp_path)).filter("site is not null").withColumn(
+        "cells", F.to_json("cells")).collect()
+    first, second = (sorted((r.section, r.server or "", r.entity, r.row_no, r.cells) for r in rows if r.site == s)
+                     for s in ("site00", "site77"))
+    assert first == second
+    assert {"FS", "ASM", "CRS", "LISTENER", "AWR", "FINDINGS"} <= {r[0] for r in first}
