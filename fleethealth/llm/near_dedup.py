@@ -139,6 +139,28 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b")
 
 
+def apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs whose nodes are in different components."""
+    of = {x: parts.select(F.col("node").alias(x), F.col("component").alias(f"part_{x}")) for x in "ab"}
+    return pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where("coalesce(part_a, a) <> coalesce(part_b, b)")
+
+
+def crowded_regions(sketches: DataFrame) -> DataFrame:
+    """``region`` and ``node`` of regions with so many nodes that not all of them were compared."""
+    prefix = f"substring(signature, tree * {LABEL_BYTES} + 1, {4 * LEAST_DEPTH})"
+    rows = (sketches.select(F.col("doc_id").alias("node"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature")
+            .selectExpr(f"xxhash64(tree, {prefix}) as region", "node"))
+    crowded = rows.groupBy("region").count().where(F.col("count") > REACH + 1).select("region")
+    return stored(rows.join(crowded, "region").distinct(), "regions")
+
+
+def hubs(regions: DataFrame, links: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``region`` and ``hub``, its node with the most links of those that weren't a hub before."""
+    linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count().where("count > 1")
+    some = regions.join(linked.join(earlier, "node", "left_anti"), "node")
+    return some.groupBy("region").agg(F.max(F.struct("count", "node"))["node"].alias("hub"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -152,7 +174,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     Equal sets are first reduced to one node. Then each node's best candidate
     is compared, and after that every candidate pair that is still in two
     components, so copies of one text cost one comparison each and not one per
-    pair.
+    pair. Variants of one text can be too far from each other to be linked except
+    through it, and it has few of them as neighbours. So the node with the most
+    links in each crowded region is compared with all others there, and the next
+    one after it, until that links nothing new.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketches = stored(rows.mapInArrow(sketched, SKETCHES), "sketches")
@@ -169,11 +194,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     other = -F.col("best.col2")
     first = best.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).distinct()
     links = stored(confirmed(first, sets, percent), "links")
+    more = apart(pairs, connected_components(links)).join(first, ["a", "b"], "left_anti")
+    links = stored(links.union(confirmed(more, sets, percent)), "links")
     parts = connected_components(links)
-    of = {x: parts.select(F.col("node").alias(x), F.col("component").alias(f"part_{x}")) for x in "ab"}
-    apart = (pairs.join(of["a"], "a", "left").join(of["b"], "b", "left")
-             .where("coalesce(part_a, a) <> coalesce(part_b, b)").join(first, ["a", "b"], "left_anti"))
-    parts = connected_components(links.union(confirmed(apart, sets, percent)))
+
+    regions = crowded_regions(by_ids(sketches.select("doc_id", "signature"), sets.select(F.col("node").alias("doc_id")), "left_semi"))
+    earlier = regions.select("node").limit(0)
+    while True:
+        leading = stored(hubs(regions, links, earlier), "hubs")
+        ends = regions.join(leading, "region").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        more = stored(confirmed(apart(ends.distinct(), parts), sets, percent), "links")
+        if more.isEmpty():
+            break
+        links, earlier = links.union(more), earlier.union(leading.select("hub")).distinct()
+        parts = connected_components(links)
 
     found = nodes.select("set_a", "set_b", "node").join(parts, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")

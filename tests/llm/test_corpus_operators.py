@@ -163,6 +163,22 @@ def test_near_duplicates_are_the_components_of_true_links(spark, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_variants_that_only_resemble_their_origin_are_one_group(spark):
+    from fleethealth.llm.near_dedup import near_duplicates
+    rnd = random.Random(1)
+    words = ["".join(rnd.choice("abcdefghij") for _ in range(6)) for _ in range(9000)]
+    rows = []
+    for origin in range(2):
+        text = [rnd.choice(words) for _ in range(200)]
+        for i in range(300):
+            own = list(text)
+            for place in rnd.sample(range(10, 190, 6), 5 if i != 150 else 0):
+                own[place] = rnd.choice(words)
+            rows.append((1000 * origin + i, " ".join(own)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i // 1000 * 1000) for i, _ in rows}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     from fleethealth.llm.components import connected_components
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
