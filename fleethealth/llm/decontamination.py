@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,11 @@ CHUNK = 1 << 13
 FOUND = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
 
+def folded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and row offsets of texts with the case of all letters folded, accented ones too."""
+    return word_hashes(pc.utf8_lower(texts.cast(pa.large_string())), lower=False)
+
+
 def window_size(n_words: int) -> int:
     """Largest size not above ``n_words`` with at most two leading binary digits (5, 6, 8, 10, 12, 16, 20, ...)."""
     top = 1 << (n_words.bit_length() - 1)
@@ -62,7 +68,7 @@ class ItemIndex:
     """Benchmark items of one block with their fingerprints by window size."""
 
     def __init__(self, keys: list[int], texts: pa.Array):
-        words, offsets = word_hashes(texts, lower=True)
+        words, offsets = folded_words(texts)
         self.keys, self.lengths, self.shingles = keys, np.diff(offsets), []
         prints: dict[int, list[tuple[int, int, int]]] = {}
         for item, (first, last) in enumerate(zip(offsets[:-1], offsets[1:])):
@@ -113,7 +119,7 @@ class ItemIndex:
             for batch in batches:
                 for start in range(0, len(batch), 1000):
                     part = batch.slice(start, 1000)
-                    words, offsets = word_hashes(part.column(1), lower=True)
+                    words, offsets = folded_words(part.column(1))
                     asked = set()
                     for size, first, hashes in simhashes(words, self.sizes):
                         places, entries = self.near(size, hashes)
@@ -141,7 +147,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.75
     """One row for each document and benchmark item whose text it holds.
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (weighted overlap of
-    five-word shingles, A-Z folded, at least ``least``), ``first_word`` (0-based
+    five-word shingles, case folded, at least ``least``), ``first_word`` (0-based
     place in the document) and ``n_words`` of the item. Several occurrences of an
     item give its best, then earliest one. Null and blank texts match nothing,
     nor do items of under five words, which have no shingle. Repeated rows each

@@ -90,7 +90,7 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark, texts, tmp_path):
 def test_benchmark_items_are_found_whole_and_with_a_changed_word(spark):
     from fleethealth.llm.decontamination import benchmark_matches
     rnd = random.Random(8)
-    words = ["".join(rnd.choice("klmnopqrst") for _ in range(5)) for _ in range(3000)]
+    words = ["".join(rnd.choice("klmnopqéøñ") for _ in range(5)) for _ in range(3000)]
     items = [[rnd.choice(words) for _ in range(n)] for n in (5, 8, 14, 23, 37, 44, 59, 120)]
     rows, want = [], set()
     for i, item in enumerate(items):
