@@ -49,16 +49,18 @@ def recent_backups(backup_jobs: DataFrame, databases: DataFrame,
                     "input_bytes_display", "output_bytes_display"))
 
 
-def standby_gap(databases: DataFrame, archived_log: DataFrame) -> DataFrame:
+def standby_gap(databases: DataFrame, archived_log: DataFrame,
+                include_missing: bool = False) -> DataFrame:
     """Per redo thread of the current incarnation: last sequence archived, last
-    applied on the standby, and the gap. Threads with nothing applied are left out."""
+    applied on the standby, and the gap. Threads with nothing applied are left out
+    unless ``include_missing``, which gives them without an applied sequence or gap."""
     cur = first_instance(databases).select(*K, F.col("name").alias("db_name"),
                                            "resetlogs_change_no")
     logs = archived_log.join(cur, [*K, "resetlogs_change_no"], "inner")
     agg = logs.groupBy(*K, "db_name", "thread_no").agg(
         F.max("sequence_no").alias("last_seq_primary"),
         F.max(F.when(F.col("applied") == "YES", F.col("sequence_no"))).alias("last_seq_applied"))
-    return (agg.filter(F.col("last_seq_applied").isNotNull())
+    return (agg.filter(F.col("last_seq_applied").isNotNull() | F.lit(include_missing))
             .withColumn("gap", F.col("last_seq_primary") - F.col("last_seq_applied")))
 
 
@@ -124,8 +126,8 @@ def archive_volume(archived_log: DataFrame, databases: DataFrame, days: int = 7)
             .agg((F.sum(F.col("blocks") * F.col("block_size")) / GB).alias("size_gb")))
 
 
-def log_switch_matrix(log_history: DataFrame, databases: DataFrame, days: int = 40
-                      ) -> DataFrame:
+def log_switch_matrix(log_history: DataFrame, databases: DataFrame, days: int = 40,
+                      per_instance: bool = False) -> DataFrame:
     """Log switches per database and day in 24 hourly counts, over the ``days``
     days before collection.
 
@@ -133,12 +135,18 @@ def log_switch_matrix(log_history: DataFrame, databases: DataFrame, days: int =
     database, as the cluster views are joined without the instance. Instead of
     materialising that product, history is counted per hour first and the
     counts are multiplied by the number of matching ``databases`` rows.
+
+    With ``per_instance`` each switch counts once, however many instances of a
+    cluster report it.
     """
+    if per_instance:
+        log_history = log_history.select(*K, "thread_no", "sequence_no", "first_time").distinct()
     hourly = (log_history
               .groupBy(*K, F.to_date("first_time").alias("day"),
                        F.hour("first_time").alias("hour"))
               .agg(F.count(F.lit(1)).alias("n")))
-    names = databases.groupBy(*K, "name").agg(F.count(F.lit(1)).alias("copies"))
+    named = first_instance(databases) if per_instance else databases
+    names = named.groupBy(*K, "name").agg(F.count(F.lit(1)).alias("copies"))
     asof = collection_times(databases)
     df = (hourly.join(asof, K, "inner")
           .filter(F.col("day").cast("timestamp_ntz") > F.col("as_of") - F.make_dt_interval(F.lit(days)))

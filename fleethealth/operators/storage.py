@@ -70,17 +70,21 @@ def datafile_totals(usage: DataFrame) -> DataFrame:
 
 
 def tablespace_over_allocated(data_files: DataFrame, free_space: DataFrame,
-                              pct: float = 80.0) -> DataFrame:
+                              pct: float = 80.0, include_missing: bool = False) -> DataFrame:
     """Tablespaces whose files are at least ``pct`` percent used by current size.
 
     A tablespace with no free extents or no size has a null percentage and is left out:
-    the check reports only tablespaces whose free space was measured.
+    the check reports only tablespaces whose free space was measured. With
+    ``include_missing`` one without free extents counts as full.
     """
     total = data_files.groupBy(*K, "tablespace_name").agg(
         (F.sum("bytes") / MB).alias("total_mb"))
     free = _tablespace_free(free_space).select(
         *K, "tablespace_name", (F.col("free_bytes") / MB).alias("free_mb"))
-    out = total.join(free, [*K, "tablespace_name"], "left").select(
+    joined = total.join(free, [*K, "tablespace_name"], "left")
+    if include_missing:
+        joined = joined.fillna(0.0, ["free_mb"])
+    out = joined.select(
         *K, "tablespace_name", "free_mb", "total_mb",
         (F.try_divide(F.col("total_mb") - F.col("free_mb"), F.col("total_mb")) * 100).alias("pct_used"))
     return out.filter(F.col("pct_used") >= pct)
