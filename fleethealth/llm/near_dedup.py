@@ -4,7 +4,8 @@ Every document has a label in each of several trees: a short sequence of
 MinHash values of its five-word shingles. A tree is the sorted order of its
 labels, so similar documents, which share long prefixes, stand side by side.
 Neighbours with a common prefix are candidates, and only a comparison of full
-shingle sets makes a link.
+shingle sets makes a link. Where more documents share a prefix than are
+neighbours, all those not yet joined are compared with each other in blocks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ TREES, DEPTH = 20, 6
 LEAST_DEPTH = 4
 #: Rows before it that a document is compared with, and those in a region of more than DENSE.
 REACH, DENSE_REACH, DENSE = 3, 1, 8
+#: Nodes and shingles in a block of a crowded region, about. Blocks are compared two at a time.
+BLOCK_NODES, BLOCK_SHINGLES = 512, 1 << 20
+#: Shingles whose occurrences are counted at a time.
+COLUMNS = 4096
 LABEL_BYTES = 4 * DEPTH
 SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 
@@ -146,19 +152,85 @@ def apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def crowded_regions(sketches: DataFrame) -> DataFrame:
-    """``region`` and ``node`` of regions with so many nodes that not all of them were compared."""
+    """``region``, ``node`` and ``n_shingles`` of regions with so many nodes that not all of them were compared."""
     prefix = f"substring(signature, tree * {LABEL_BYTES} + 1, {4 * LEAST_DEPTH})"
-    rows = (sketches.select(F.col("doc_id").alias("node"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature")
-            .selectExpr(f"xxhash64(tree, {prefix}) as region", "node"))
+    rows = (sketches.select(F.col("doc_id").alias("node"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature", "n_shingles")
+            .selectExpr(f"xxhash64(tree, {prefix}) as region", "node", "n_shingles"))
     crowded = rows.groupBy("region").count().where(F.col("count") > REACH + 1).select("region")
     return stored(rows.join(crowded, "region").distinct(), "regions")
 
 
-def hubs(regions: DataFrame, links: DataFrame, earlier: DataFrame) -> DataFrame:
-    """``region`` and ``hub``, its node with the most links of those that weren't a hub before."""
+def hubs(regions: DataFrame, links: DataFrame) -> DataFrame:
+    """``region`` and ``hub``, its node with the most links."""
     linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count().where("count > 1")
-    some = regions.join(linked.join(earlier, "node", "left_anti"), "node")
-    return some.groupBy("region").agg(F.max(F.struct("count", "node"))["node"].alias("hub"))
+    return regions.join(linked, "node").groupBy("region").agg(F.max(F.struct("count", "node"))["node"].alias("hub"))
+
+
+def overlaps(shingles: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Number of shingles that each two of ``n`` sets share (n x n)."""
+    _, column, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = counts > 1
+    some = shared[column]
+    column, rows = (np.cumsum(shared) - 1)[column[some]], rows[some]
+    order = np.argsort(column, kind="stable")
+    column, rows = column[order], rows[order]
+    total = np.zeros((n, n), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        holds = np.zeros((n, COLUMNS), np.float32)
+        holds[rows[part], column[part] - first] = 1
+        total += holds @ holds.T
+    return total
+
+
+def joined(percent: int):
+    """A function over (component, shingles) rows that compares all of them and returns which components are linked."""
+    def join(nodes: pa.Table) -> pa.Table:
+        part, sets = nodes["component"].to_numpy(), nodes["shingles"].combine_chunks()
+        sizes, n = pc.list_value_length(sets).to_numpy(), len(part)
+        shared = overlaps(pc.list_flatten(sets).to_numpy(), np.repeat(np.arange(n), sizes), n)
+        near = shared * 100 >= (sizes[:, None] + sizes - shared) * percent
+        near |= part[:, None] == part
+        least = np.arange(n)
+        while True:  # every row takes the first row that it reaches
+            now = np.where(near, least, n).min(axis=1)
+            now = now[now]
+            if (now == least).all():
+                break
+            least = now
+        a, b = np.unique(np.stack([part[least], part]), axis=1)
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+    return join
+
+
+def rest_compared(regions: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components, from all pairs of nodes in a region that are in two of them.
+
+    A region is cut into blocks, and each two blocks are compared in one task.
+    Components that fill a block have blocks of their own, which aren't compared
+    with each other. Regions with the same nodes count once.
+    """
+    placed = regions.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = (placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                                          F.bit_xor(F.xxhash64("node")).alias("nodes"))
+             .where("low <> high").groupBy("low", "high", "n", "nodes").agg(F.min("region").alias("region")).select("region"))
+    placed = stored(placed.join(split, "region"), "split")
+    load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
+    owners = placed.groupBy("region", "component").agg(load.alias("load")).selectExpr("*", "load >= 1 as alone", "if(load >= 1, component, 0) as owner")
+    place = ["region", "alone", "owner"]
+    counts = stored(owners.groupBy(place).agg(F.ceil(F.sum("load")).alias("n_blocks")), "blocks")
+
+    blocks = counts.select(*place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("nth")).withColumn("block", F.xxhash64(*place, "nth"))
+    x, y = blocks.alias("x"), blocks.alias("y")
+    two = x.join(y, F.expr("x.region = y.region and x.block <= y.block and not (x.alone and y.alone and x.owner = y.owner)"))
+    two = two.select(F.xxhash64("x.block", "y.block").alias("pair"), F.explode(F.array_distinct(F.array("x.block", "y.block"))).alias("block"))
+
+    alone = owners.where("alone").select("region", "component", "alone", "owner")
+    members = (placed.join(alone, ["region", "component"], "left").withColumn("alone", F.coalesce("alone", F.lit(False)))
+               .withColumn("owner", F.coalesce("owner", F.lit(0).cast("long"))).join(counts, place)
+               .withColumn("nth", F.expr("pmod(xxhash64(node), n_blocks)")).select("node", "component", F.xxhash64(*place, "nth").alias("block")))
+    rows = members.join(two, "block").join(sets, "node").select("pair", "component", "shingles")
+    return rows.groupBy("pair").applyInArrow(joined(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,10 +246,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     Equal sets are first reduced to one node. Then each node's best candidate
     is compared, and after that every candidate pair that is still in two
     components, so copies of one text cost one comparison each and not one per
-    pair. Variants of one text can be too far from each other to be linked except
-    through it, and it has few of them as neighbours. So the node with the most
-    links in each crowded region is compared with all others there, and the next
-    one after it, until that links nothing new.
+    pair. Where a region is crowded, a node has only few of the others as neighbours.
+    So the node with the most links there, often the text that the others are variants
+    of, is compared with all of them, and then every two nodes that are still in
+    different components.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketches = stored(rows.mapInArrow(sketched, SKETCHES), "sketches")
@@ -198,16 +270,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     links = stored(links.union(confirmed(more, sets, percent)), "links")
     parts = connected_components(links)
 
-    regions = crowded_regions(by_ids(sketches.select("doc_id", "signature"), sets.select(F.col("node").alias("doc_id")), "left_semi"))
-    earlier = regions.select("node").limit(0)
-    while True:
-        leading = stored(hubs(regions, links, earlier), "hubs")
-        ends = regions.join(leading, "region").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        more = stored(confirmed(apart(ends.distinct(), parts), sets, percent), "links")
-        if more.isEmpty():
-            break
-        links, earlier = links.union(more), earlier.union(leading.select("hub")).distinct()
-        parts = connected_components(links)
+    regions = crowded_regions(by_ids(sketches.select("doc_id", "signature", "n_shingles"), sets.select(F.col("node").alias("doc_id")), "left_semi"))
+    ends = regions.join(hubs(regions, links), "region").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    links = stored(links.union(confirmed(apart(ends.distinct(), parts), sets, percent)), "links")
+    parts = connected_components(links)
+    links = links.union(stored(rest_compared(regions, parts, sets, percent), "links"))
+    parts = connected_components(links)
 
     found = nodes.select("set_a", "set_b", "node").join(parts, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")

@@ -179,6 +179,27 @@ def test_variants_that_only_resemble_their_origin_are_one_group(spark):
     assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i // 1000 * 1000) for i, _ in rows}
 
 
+@pytest.mark.parametrize("n_words, n_changed, block_nodes", [(204, 4, 512), (304, 6, 100)])
+def test_variants_without_their_origin_are_grouped_by_all_true_links(spark, monkeypatch, n_words, n_changed, block_nodes):
+    from fleethealth.llm import near_dedup
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", block_nodes)
+    rnd = random.Random(6)
+    words = ["".join(rnd.choice("abcdefghij") for _ in range(6)) for _ in range(9000)]
+    text, rows = [rnd.choice(words) for _ in range(n_words)], []
+    for i in range(700):
+        own = list(text)
+        for place in rnd.sample(range(n_words), n_changed):
+            own[place] = rnd.choice(words)
+        rows.append((i, " ".join(own)))
+    sets, part = [shingles(t) for _, t in rows], list(range(len(rows)))
+    for a, b in combinations(part[:], 2):
+        if part[a] != part[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            old, new = max(part[a], part[b]), min(part[a], part[b])
+            part = [new if p == old else p for p in part]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(part))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     from fleethealth.llm.components import connected_components
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
