@@ -124,11 +124,14 @@ class ItemIndex:
                     for size, first, hashes in simhashes(words, self.sizes):
                         places, entries = self.near(size, hashes)
                         _, items, shifts = self.prints[size]
-                        asked.update(zip((first + places - shifts[entries]).tolist(), items[entries].tolist()))
+                        starts = (first + places - shifts[entries]).tolist()
+                        # The item's start may lie before its document, and a window may reach over a border.
+                        for within in (0, size // 2, size - 1):
+                            rows = np.searchsorted(offsets, first + places + within, "right") - 1
+                            asked.update(zip(starts, items[entries].tolist(), rows.tolist()))
                     best: dict[tuple[int, int], tuple[float, int]] = {}
-                    rows = np.searchsorted(offsets, [max(a, 0) for a, _ in asked], "right") - 1
                     shingles = sequence_hashes(words, WORDS) if asked else None
-                    for (place, item), row in zip(asked, rows.tolist()):
+                    for place, item, row in asked:
                         first, last = max(place, int(offsets[row])), min(place + int(self.lengths[item]), int(offsets[row + 1]))
                         if last - first >= WORDS:
                             found = similarity(shingles[first:last - WORDS + 1], item)

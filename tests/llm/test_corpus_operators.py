@@ -112,6 +112,18 @@ def test_benchmark_items_are_found_whole_and_with_a_changed_word(spark):
     assert benchmark_matches(docs, benchmark.limit(0)).count() == benchmark_matches(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_without_their_first_or_last_words_are_found_at_document_borders(spark):
+    from fleethealth.llm.decontamination import benchmark_matches
+    rnd = random.Random(9)
+    prose = lambda n: ["".join(rnd.choice("klmnopq") for _ in range(6)) for _ in range(n)]
+    items = [prose(n) for n in (20, 24, 30, 30, 40)]
+    rows = [t for item in items for t in (prose(50), item[2:] + prose(50), prose(50) + item[:-2])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.first_word for r in benchmark_matches(docs, benchmark).collect()}
+    assert found == {(3 * i + side, i): place for i in range(len(items)) for side, place in ((1, 0), (2, 50))}
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     from fleethealth.llm.language_id import accepts, identify, learn_languages
     rnd = random.Random(3)
