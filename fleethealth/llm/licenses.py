@@ -60,7 +60,30 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"]),
     ("ISC", ["isc-grant"]), ("MPL-2.0", ["mpl-terms", "mpl-version"]), ("Unlicense", ["unlicense-domain"]),
 ]
+#: Licences by the names that sentences like "This project is licensed under the ..." give them.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License v2.0", "MPL-2.0"],
+    "Unlicense": ["Unlicense"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+#: Licences of the Free Software Foundation, with their names and versions.
+GNU = [("GPL", "GNU General Public License", ("2.0", "3.0")), ("LGPL", "GNU Library General Public License", ("2.0",)),
+       ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")), ("AGPL", "GNU Affero General Public License", ("3.0",))]
+UNDER = "This project is licensed under the "
 END, LINE = "\x01", "\x02"
+#: Forms of a sentence that names a licence, and of the BSD clause that names a holder, in normalised words.
+UNDER_FORMS = (r"(?:(?:this|the) (?:project|software|work|program|library|package|module|code|source code|repository|file|tool) is )?"
+               r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?")
+DETAILS = r"(?: see the (?:license |md |txt )+file for (?:more )?details)?"
+HOLDER_FORMS = (r"neither the names? of (?s:.){1,200}?\bnor the names? of (?:its|their|any|the) contributors may be used to endorse or promote "
+                r"products derived from this software without (?:specific )?prior written permission")
 
 
 def words_of(sentence: str) -> list[str]:
@@ -68,6 +91,38 @@ def words_of(sentence: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", sentence.lower())
 
 
+def add_rule(licence: str, *sentences: str) -> None:
+    """List a rule, and those of its sentences that aren't listed yet."""
+    listed, rule = {" ".join(words_of(s)): name for name, s in SENTENCES.items()}, []
+    for sentence in sentences:
+        name = listed.get(" ".join(words_of(sentence))) or "-".join(["line", licence.lower(), str(len(SENTENCES))])
+        SENTENCES.setdefault(name, sentence)
+        rule.append(name)
+    if (licence, rule) not in RULES:
+        RULES.append((licence, rule))
+
+
+for short, name, versions in GNU:
+    terms = f"you can redistribute it and/or modify it under the terms of the {name}"
+    published = "as published by the Free Software Foundation"
+    for version in versions:
+        number, kind = version.removesuffix(".0"), f"{short}-{version}"
+        NAMES.setdefault(kind, []).extend(f"{name}{v}" for v in (f", version {number}", f" v{number}", f" v{version}", f", version {version}") if v)
+        later = f"either version {number} of the License, or (at your option) any later version"
+        add_rule(f"{kind}-or-later", f"{terms} {published}, {later}")
+        add_rule(f"{kind}-or-later", f"{terms} {published}", later)
+        for only in (f"version {number} of the License", f"version {number}"):
+            add_rule(f"{kind}-only", f"{terms} {published}, {only}")
+            add_rule(f"{kind}-only", f"{terms} {published}", only)
+        add_rule(f"{kind}-only", f"{terms} version {number} {published}")
+        for form in (f"{kind}-only", f"{kind}-or-later"):
+            add_rule(form, SENTENCES["spdx"], form)
+for licence, names in NAMES.items():
+    add_rule(licence, SENTENCES["spdx"], licence)
+    for name in names:
+        add_rule(licence, UNDER + name)
+
+
 def normalised(text: Column) -> Column:
     """Lower-case words with single spaces, a mark at each sentence end and one at each other line end."""
     ended = F.regexp_replace(F.lower(text), r"[.!?;:]+(?:\s+|$)", END)
@@ -76,12 +131,19 @@ def normalised(text: Column) -> Column:
 
 def sentence_ids(text: Column) -> Column:
     """Names of the known sentences in a text, in order; each must be a whole sentence or whole lines."""
-    gap = f"[ {LINE}]+"
+    gap, under = f"[ {LINE}]+", " ".join(words_of(UNDER)) + " "
     longest_first = sorted({" ".join(words_of(s)): None for s in SENTENCES.values()}, key=len, reverse=True)
-    known = "|".join(s.replace(" ", gap) for s in longest_first)
+    named = "|".join(s.removeprefix(under) for s in longest_first if s.startswith(under))
+    plain = [s for s in longest_first if not s.startswith(under)]
+    known = "|".join([*(s.replace(" ", gap) for s in plain), f"{UNDER_FORMS}(?:{named}){DETAILS}".replace(" ", gap), HOLDER_FORMS.replace(" ", gap)])
     found = F.regexp_extract_all(normalised(text), F.lit(rf"(?<=^|^ |[{END}{LINE}]|[{END}{LINE}] )({known})(?= ?(?:[{END}{LINE}]|$))"), F.lit(1))
-    names = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (" ".join(words_of(s)), name)])
-    return F.transform(found, lambda s: names[F.regexp_replace(s, gap, " ")])
+    names = F.create_map(*[F.lit(x) for s, name in {" ".join(words_of(s)): name for name, s in SENTENCES.items()}.items() for x in (s, name)])
+
+    def name_of(sentence: Column) -> Column:
+        words = F.regexp_replace(sentence, gap, " ")
+        usual = F.regexp_replace(F.regexp_replace(words, f"^{UNDER_FORMS}", under), f"{DETAILS}$", "")
+        return F.when(words.startswith("neither the name"), F.lit("bsd-names")).otherwise(F.coalesce(names[words], names[usual]))
+    return F.transform(found, name_of)
 
 
 def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

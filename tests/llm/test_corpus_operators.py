@@ -230,6 +230,27 @@ def test_license_notices_follow_sentence_order(spark):
     assert {i: set(r.licenses) for i, r in found.items()} == {i: want for i, (_, want) in enumerate(rows)}
 
 
+def test_license_notices_in_their_common_forms(spark):
+    from fleethealth.llm.licenses import SENTENCES, license_notices
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{}"
+    later = "either version {} of the License, or (at your option) any later version."
+    bsd = [SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is")]
+    rows = [(f"// SPDX-License-Identifier: {name}\nint x;", name) for name in (
+        "MIT", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only", "AGPL-3.0-or-later", "BSD-2-Clause",
+        "BSD-3-Clause", "MPL-2.0", "ISC", "Unlicense", "CC-BY-4.0")]
+    rows += [("This project is licensed under the MIT License.", "MIT"), ("This software is released under the terms of the\nISC License.", "ISC"),
+             ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", "MIT"),
+             ("This library is licensed under the GNU Lesser General Public License v2.1.", "LGPL-2.1"),
+             (gnu.format("library", "Lesser General Public License", "; " + later.format("2.1")), "LGPL-2.1-or-later"),
+             (gnu.format("program", "Affero General Public License", ", " + later.format("3")), "AGPL-3.0-or-later"),
+             (gnu.format("program", "General Public License", "; version 2 of the License."), "GPL-2.0-only"),
+             (gnu.format("program", "General Public License", ", version 3."), "GPL-3.0-only"),
+             *((". ".join(bsd).replace("the copyright holder nor", f"{holder} nor"), "BSD-3-Clause") for holder in ("Example Inc.", "the University of\n Example")),
+             ("This project is not licensed under the MIT License.", None)]
+    found = by_id(license_notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")))
+    assert {i: r.licenses for i, r in found.items()} == {i: [name] if name else [] for i, (_, name) in enumerate(rows)}
+
+
 def test_quality_is_learned_from_document_labels(spark):
     from fleethealth.llm.quality import learn_quality, score_quality
     rnd = random.Random(2)
