@@ -17,12 +17,15 @@ from fleethealth.sources.exports import table_path
 
 from .byte_bpe import encoded
 from .decontamination import benchmark_matches
+from .embedding_dedup import near_duplicate_vectors
 from .exact_dedup import exact_copies
 from .language_id import identify, learn_languages
 from .licenses import license_notices
 from .near_dedup import near_duplicates
+from .periodic_runs import most_repeated, periodic_runs
 from .quality import learn_quality, score_quality
 from .repeated_passages import without_repeats
+from .resampling import resample
 from .sharding import row_bytes, write_shards
 from .token_files import read_token_files, write_token_files
 
@@ -122,3 +125,24 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     model = learn_quality(docs, quality_labels(spark, root).where(~held_out))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group vectors of one label that point almost the same way; the smallest id stays."""
+    vectors = spark.read.schema("vec_id long, embedding array<float>, label int").parquet(table_path(root, "embeddings"))
+    return near_duplicate_vectors(vectors)
+
+
+def document_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a quarter of the documents, those most like the benchmark texts first."""
+    return resample(documents(spark, root), benchmark(spark, root)).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Of every document: how many periodic runs it has, the one with the most periods, and digests
+    of all runs and of the text with each run cut to its first period."""
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = periodic_runs(docs).withColumn("best", most_repeated())
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
