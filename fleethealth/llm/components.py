@@ -30,3 +30,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
         before = now
+
+
+def merged_components(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts(node, component)`` after joining the components that ``links(a, b)`` connect.
+
+    Both ends of a link must be in ``parts``. Only links between components are
+    followed, so the work depends on how many of those there are.
+    """
+    for end in "ab":
+        links = links.join(parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}")), end)
+    between = stored(links.where("part_a <> part_b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct(), "between")
+    if between.isEmpty():
+        return parts
+    new = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return stored(parts.join(new, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "parts")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, merged_components
 from .tables import by_ids, stored
 from .words import ODD_1, mixed, shingle_sets, word_hashes
 
@@ -148,7 +148,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """The pairs whose nodes are in different components."""
     of = {x: parts.select(F.col("node").alias(x), F.col("component").alias(f"part_{x}")) for x in "ab"}
-    return pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where("coalesce(part_a, a) <> coalesce(part_b, b)")
+    return pairs.join(of["a"], "a").join(of["b"], "b").where("part_a <> part_b")
 
 
 def crowded_regions(sketches: DataFrame) -> DataFrame:
@@ -210,7 +210,7 @@ def rest_compared(regions: DataFrame, parts: DataFrame, sets: DataFrame, percent
     Components that fill a block have blocks of their own, which aren't compared
     with each other. Regions with the same nodes count once.
     """
-    placed = regions.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = regions.join(parts, "node")
     split = (placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
                                           F.bit_xor(F.xxhash64("node")).alias("nodes"))
              .where("low <> high").groupBy("low", "high", "n", "nodes").agg(F.min("region").alias("region")).select("region"))
@@ -266,16 +266,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     other = -F.col("best.col2")
     first = best.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).distinct()
     links = stored(confirmed(first, sets, percent), "links")
-    more = apart(pairs, connected_components(links)).join(first, ["a", "b"], "left_anti")
-    links = stored(links.union(confirmed(more, sets, percent)), "links")
-    parts = connected_components(links)
+    parts = stored(sets.select("node").join(connected_components(links), "node", "left")
+                   .select("node", F.coalesce("component", "node").alias("component")), "parts")
+    more = stored(confirmed(apart(pairs, parts).join(first, ["a", "b"], "left_anti"), sets, percent), "links")
+    parts = merged_components(parts, more)
 
     regions = crowded_regions(by_ids(sketches.select("doc_id", "signature", "n_shingles"), sets.select(F.col("node").alias("doc_id")), "left_semi"))
-    ends = regions.join(hubs(regions, links), "region").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    links = stored(links.union(confirmed(apart(ends.distinct(), parts), sets, percent)), "links")
-    parts = connected_components(links)
-    links = links.union(stored(rest_compared(regions, parts, sets, percent), "links"))
-    parts = connected_components(links)
+    ends = regions.join(hubs(regions, links.union(more)), "region").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    parts = merged_components(parts, confirmed(apart(ends.distinct(), parts), sets, percent))
+    parts = merged_components(parts, rest_compared(regions, parts, sets, percent))
 
     found = nodes.select("set_a", "set_b", "node").join(parts, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
