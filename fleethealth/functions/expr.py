@@ -96,3 +96,15 @@ def fmt_ts(c: Column, pattern: str) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from one wall-clock time to another, with microseconds, in any session zone."""
     return (end - start).cast("interval second").cast("decimal(18,6)")
+
+
+def valid_text(text: Column) -> Column:
+    """``text`` without the bytes that aren't UTF-8.
+
+    Replacement characters that the text holds itself are set aside as an
+    escape sequence while invalid bytes are replaced and removed.
+    """
+    odd, escape = F.lit("�"), F.lit("\x01")
+    safe = F.replace(F.replace(text, escape, F.lit("\x01a")), odd, F.lit("\x01b"))
+    safe = F.replace(F.make_valid_utf8(safe), odd, F.lit(""))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.replace(safe, F.lit("\x01b"), odd), F.lit("\x01a"), escape))

@@ -52,7 +52,7 @@ def alert_digest(spark: SparkSession, root: str, start: str = WINDOW_START,
     """Write the window's digest table and return it, most frequent messages first."""
     events = al.alert_notable(alert_window(spark, root, start, end))
     order = F.desc("occurrences"), F.asc("message")
-    return written(al.alert_digest(events), "alert_digest").orderBy(*order)
+    return written(al.alert_digest(events).orderBy(*order), "alert_digest").orderBy(*order)
 
 
 def alert_ora_daily(spark: SparkSession, root: str) -> DataFrame:

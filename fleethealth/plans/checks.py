@@ -1,7 +1,8 @@
 """All catalog health checks written per snapshot, restartable.
 
-Each check's result is written under ``dest/<check>`` partitioned by
-``snapshot_id`` (dynamic overwrite). A manifest records, for every check and
+Each check's result is published as the table ``dest/<check>`` by
+``snapshot_id``; a snapshot for which a check finds nothing any more loses its
+old rows. A manifest records, for every check and
 snapshot, a digest of the exports up to that snapshot. A rerun computes what is
 missing and whatever read other data then: an export that arrives late or
 changes redoes its snapshot and, since some checks compare snapshots, the later
@@ -26,6 +27,7 @@ from fleethealth.operators import sessions as ses
 from fleethealth.operators import storage as st
 from fleethealth.plans.extract import run_folder
 from fleethealth.sources.exports import EXPORT_TABLES, Tables, read_table
+from fleethealth.sources.versions import publish
 
 CHECKS: dict[str, Callable[[Tables], DataFrame]] = {
     "physical_size": lambda t: st.physical_size(t.data_files),
@@ -105,8 +107,7 @@ def _run_check(spark: SparkSession, t: Tables, name: str, fn: Callable[[Tables],
         result = result.withColumn("snapshot_id", F.lit(max(pending)))
     result = result.filter(F.col("snapshot_id").isin(list(pending))).persist()
     try:
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_id").parquet(f"{dest}/{name}"))
+        publish(result, f"{dest}/{name}", pending)
         counts = {r.snapshot_id: r["count"] for r in result.groupBy("snapshot_id").count().collect()}
     finally:
         result.unpersist()
@@ -121,8 +122,7 @@ def write_health_checks(spark: SparkSession, root: str, dest: str,
                         parallel: int = 4) -> DataFrame:
     """Write every check's result for the snapshots whose exports it hasn't read yet.
 
-    Returns one manifest row per check and snapshot. A row with no result rows
-    means that the check found nothing, whatever an earlier run left in its folder.
+    Returns one manifest row per check and snapshot.
     Checks are independent outputs, so up to ``parallel`` of them are
     submitted at once; Spark runs the jobs of one session concurrently.
     """

@@ -1,9 +1,8 @@
 """Bundle extraction: every collector file of every snapshot into typed tables,
 plus a status row per expected artifact.
 
-Tables are written partitioned by ``snapshot_id`` with dynamic partition
-overwrite, so a rerun replaces only the snapshots it processes and a failed
-run can simply be repeated.
+Tables are published by ``snapshot_id``: a rerun replaces the snapshots it
+processes, also with nothing, and readers never see half of a run.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from fleethealth.operators.verdicts import instance_folders, server_folders
 from fleethealth.session import scratch_path
 from fleethealth.sources import bundle as bd
 from fleethealth.sources.alert_lines import chunked_line_order
-from fleethealth.sources.exports import read_table
+from fleethealth.sources.exports import read_table, snapshots_in
+from fleethealth.sources.versions import publish, published
 
 #: The eight spools every instance folder is expected to hold.
 EXPECTED_SPOOLS = ("tablespace_2.txt", "check_backup.txt", "invalid_objects.txt",
@@ -92,15 +92,15 @@ def write_bundle_extract(spark: SparkSession, root: str, dest: str, parallel: in
     cat = bd.bundle_catalog(files).persist()
     rows = spool.spool_rows(files).persist()
 
+    snapshots = snapshots_in(cat)
+
     def put(df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_id").parquet(f"{dest}/{name}"))
+        publish(df, f"{dest}/{name}", snapshots)
 
     def digest() -> None:
         lines = chunked_line_order(read_table(spark, root, "alert_lines"), al.CHUNK_LINES)
         d = al.alert_digest(al.alert_notable(al.alert_blocks(lines, period=("2026-01-12", "2026-01-25"))))
-        (d.orderBy(F.desc("occurrences"), F.asc("message"))
-         .write.mode("overwrite").parquet(f"{dest}/alert_digest"))
+        publish(d.orderBy(F.desc("occurrences"), F.asc("message")), f"{dest}/alert_digest", key=None)
 
     fs_rows = fs.fs_usage(files, cat).persist()
     grid = awr.awr_grid(awr.awr_cells(files, cat)).join(cat.select("file_path", *FOLDER),
@@ -117,7 +117,7 @@ def write_bundle_extract(spark: SparkSession, root: str, dest: str, parallel: in
             f.result()
     for df in (cat, rows, fs_rows):
         df.unpersist()
-    return spark.read.schema(status.schema).parquet(f"{dest}/status").select(*STATUS_COLS)
+    return published(spark, f"{dest}/status").select(*STATUS_COLS)
 
 
 def run_folder(spark: SparkSession, job: str, root: str) -> str:

@@ -10,7 +10,8 @@ from fleethealth.operators import awr, changes, findings, fs, objects, recovery,
 from fleethealth.operators import verdicts as vd
 from fleethealth.plans.extract import run_folder
 from fleethealth.sources import bundle as bd
-from fleethealth.sources.exports import Tables
+from fleethealth.sources.exports import EXPORT_TABLES, Tables, snapshots_in
+from fleethealth.sources.versions import publish, published
 
 
 def _entities(t: Tables) -> DataFrame:
@@ -168,12 +169,12 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_health_report(spark: SparkSession, root: str, dest: str) -> DataFrame:
-    """Write the report data partitioned by snapshot (a rerun replaces the
-    snapshots it writes) and return it as written."""
-    data = health_report(spark, root)
-    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_id").parquet(dest))
-    return spark.read.schema(data.schema).parquet(dest)
+    """Publish the report data by snapshot and return it as published. A rerun
+    replaces the snapshots that its input has."""
+    t = Tables(spark, root)
+    snapshots = snapshots_in(bd.bundle_catalog(t.bundle_files), *[getattr(t, name) for name in EXPORT_TABLES])
+    publish(health_report(spark, root), dest, snapshots)
+    return published(spark, dest)
 
 
 def fleet_verdict_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -182,15 +183,14 @@ def fleet_verdict_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_weekly_changes(spark: SparkSession, root: str, dest: str) -> DataFrame:
-    """Write the weekly list of changes by snapshot and return it as written.
-    A rerun replaces the snapshots it writes."""
+    """Publish the weekly list of changes by snapshot and return it as published.
+    A rerun replaces the snapshots that its input has, also with nothing."""
     t = Tables(spark, root)
     data = changes.weekly_changes(
         fleet_verdict_changes(spark, root), changes.instance_restarts(t.instances),
         changes.parameter_changes(t.parameter), objects.invalid_object_changes(t.objects))
-    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_id").parquet(dest))
-    return spark.read.schema(data.schema).parquet(dest).select(data.columns)
+    publish(data, dest, snapshots_in(bd.bundle_catalog(t.bundle_files), t.databases, t.instances, t.parameter, t.objects))
+    return published(spark, dest)
 
 
 def weekly_change_report(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ Parquet column pruning and filter pushdown apply as usual.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
@@ -120,6 +122,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def snapshots_in(*tables: DataFrame) -> list[str]:
+    """All ``snapshot_id`` values that occur in any of the tables."""
+    found = reduce(DataFrame.union, [t.select("snapshot_id").distinct() for t in tables]).distinct()
+    return sorted(r.snapshot_id for r in found.collect() if r.snapshot_id is not None)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).data_files`` reads one table."""
 
@@ -132,4 +140,4 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
-__all__ = ["SCHEMAS", "EXPORT_TABLES", "REQUIRED", "read_table", "table_path", "Tables"]
+__all__ = ["SCHEMAS", "EXPORT_TABLES", "REQUIRED", "read_table", "table_path", "snapshots_in", "Tables"]

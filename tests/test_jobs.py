@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleethealth.plans import catalog, checks
+from fleethealth.sources.versions import published
 
 
 def test_health_checks_restart(spark, sf001, tmp_path):
@@ -12,10 +13,8 @@ def test_health_checks_restart(spark, sf001, tmp_path):
     again = sorted(checks.write_health_checks(spark, sf001, dest, subset).collect())
     assert first == again and first
     assert {r.check for r in first} == set(subset)
-    written = spark.read.parquet(f"{dest}/physical_size").withColumn(
-        "snapshot_id", F.col("snapshot_id").cast("string"))
     want = catalog.physical_size(spark, sf001)
-    assert sorted(written.select(*want.columns).collect()) == sorted(want.collect())
+    assert sorted(published(spark, f"{dest}/physical_size").collect()) == sorted(want.collect())
 
 
 def test_health_checks_resume_after_partial_run(spark, sf001, tmp_path):
@@ -49,7 +48,7 @@ def test_health_checks_redo_late_and_changed_exports(spark, sf001, tmp_path):
     manifest = sorted(checks.write_health_checks(spark, str(root), dest, one).collect())
     sizes = lambda df: {(r.snapshot_id, r.db): r.physical_gb for r in df.collect()}
     want = catalog.physical_size(spark, sf001)
-    read = lambda: sizes(spark.read.schema(want.schema).parquet(f"{dest}/physical_size"))
+    read = lambda: sizes(published(spark, f"{dest}/physical_size"))
     assert read() == sizes(want)
     assert len(manifest) == 3 * len({r.snapshot_id for r in manifest})
     never = {k: lambda t: 1 / 0 for k in one}
@@ -63,6 +62,39 @@ def test_health_checks_redo_late_and_changed_exports(spark, sf001, tmp_path):
     assert changed and {s for s, _ in changed} == {last}
 
 
+def copied(spark, source, root, **changed):
+    """A folder with the tables of ``source``, some of them changed."""
+    from fleethealth.sources.exports import SCHEMAS, read_table
+    for name in SCHEMAS:
+        if name in changed or not (root / f"{name}.parquet").exists():
+            change = changed.get(name, lambda rows: rows)
+            change(read_table(spark, source, name)).write.mode("overwrite").parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+def test_snapshots_that_lose_their_rows(spark, sf001, tmp_path):
+    """All invalid objects of the newest snapshot are mended, and the oldest snapshot is gone."""
+    from fleethealth.plans import report
+    from fleethealth.sources.exports import snapshots_in
+    root, dest = tmp_path / "exports", str(tmp_path / "out")
+    copied(spark, sf001, root)
+    one = {"invalid_objects": checks.CHECKS["invalid_objects"]}
+    checks.write_health_checks(spark, str(root), f"{dest}/checks", one)
+    before_loss = snapshots_in(published(spark, f"{dest}/checks/invalid_objects"))
+    before = report.write_weekly_changes(spark, str(root), f"{dest}/changes")
+    oldest, second, *_, newest = snapshots_in(catalog.physical_size(spark, sf001))
+    assert before.where(F.col("snapshot_id") == second).count() > 0
+    later = lambda rows: rows.where(F.col("snapshot_id") > oldest)
+    mended = lambda rows: later(rows).withColumn("status", F.when(F.col("snapshot_id") == newest, "VALID").otherwise(F.col("status")))
+    names = ("databases", "instances", "parameter", "data_files", "free_space", "segments", "backup_jobs", "archived_log")
+    copied(spark, sf001, root, objects=mended, bundle_files=lambda rows: rows.where(~F.col("file_path").contains(oldest)), **{n: later for n in names})
+    checks.write_health_checks(spark, str(root), f"{dest}/checks", one)
+    found = snapshots_in(published(spark, f"{dest}/checks/invalid_objects"))
+    assert found == before_loss[1:-1]  # other exports still have the oldest snapshot
+    after = report.write_weekly_changes(spark, str(root), f"{dest}/changes")
+    assert after.where(F.col("snapshot_id") == second).count() == 0
+
+
 def test_write_validated(spark, odd, tmp_path):
     import pyarrow.parquet as pq
 
