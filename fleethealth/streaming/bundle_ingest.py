@@ -27,8 +27,6 @@ CATALOG_COLS = ["file_path", "site", "snapshot_id", "server", "instance", "kind"
 def ingest_batch(store: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
         entries = bundle_catalog(batch.select("file_path")).drop("selected").withColumn(
             "batch_id", F.lit(batch_id))
         touched = [r.snapshot_id for r in entries.select("snapshot_id").distinct().collect()]
@@ -36,7 +34,7 @@ def ingest_batch(store: str):
             return
         (entries.repartition("snapshot_id").write.mode("append").partitionBy("snapshot_id")
          .parquet(f"{store}/entries"))
-        allr = spark.read.parquet(f"{store}/entries").filter(F.col("snapshot_id").isin(touched))
+        allr = spark.read.schema(entries.schema).parquet(f"{store}/entries").filter(F.col("snapshot_id").isin(touched))
         first = Window.partitionBy("file_path").orderBy("batch_id")
         one = (allr.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1)
                .drop("_r", "batch_id"))
@@ -46,7 +44,7 @@ def ingest_batch(store: str):
                                                 F.row_number().over(pick) == 1)
                              .otherwise(F.lit(True)))
         (cat.select(*CATALOG_COLS).repartition("snapshot_id").write.mode("overwrite")
-         .partitionBy("snapshot_id").parquet(f"{store}/catalog"))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(f"{store}/catalog"))
     return run
 
 
@@ -64,9 +62,8 @@ def start_bundle_ingest(spark: SparkSession, source: str, store: str, checkpoint
 
 
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    schema = ", ".join(f"{c} {t}" for c, t in zip(CATALOG_COLS, ["string"] * 6 + ["bigint"] * 2 + ["boolean"]))
     try:
-        return spark.read.parquet(f"{store}/catalog").select(*CATALOG_COLS)
+        return spark.read.schema(schema).parquet(f"{store}/catalog").select(*CATALOG_COLS)
     except AnalysisException:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(CATALOG_COLS, ["string"] * 6 + ["bigint"] * 2 + ["boolean"])))
+        return spark.createDataFrame([], schema)
