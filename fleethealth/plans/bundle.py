@@ -22,8 +22,7 @@ def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def host_capture_texts(spark: SparkSession, root: str) -> DataFrame:
-    files = _files(spark, root)
-    return bd.host_capture_texts(files, bd.bundle_catalog(files))
+    return bd.host_capture_texts(_files(spark, root))
 
 
 def spool_layout(spark: SparkSession, root: str) -> DataFrame:
@@ -34,9 +33,12 @@ def spool_rows(spark: SparkSession, root: str) -> DataFrame:
     return spool.spool_rows(_files(spark, root))
 
 
+def spool_whole_cells(spark: SparkSession, root: str) -> DataFrame:
+    return spool.spool_whole_cells(_files(spark, root))
+
+
 def _typed(spark: SparkSession, root: str, fn) -> DataFrame:
-    files = _files(spark, root)
-    return fn(spool.spool_rows(files), bd.bundle_catalog(files))
+    return fn(spool.spool_rows(_files(spark, root)))
 
 
 def spool_tablespace(spark: SparkSession, root: str) -> DataFrame:
@@ -64,13 +66,11 @@ def spool_controlfile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spool_db_size(spark: SparkSession, root: str) -> DataFrame:
-    files = _files(spark, root)
-    return spool.spool_db_size(files, spool.spool_rows(files), bd.bundle_catalog(files))
+    return spool.spool_db_size(_files(spark, root))
 
 
 def fs_usage(spark: SparkSession, root: str) -> DataFrame:
-    files = _files(spark, root)
-    return fs.fs_usage(files, bd.bundle_catalog(files))
+    return fs.fs_usage(_files(spark, root))
 
 
 def awr_cells(spark: SparkSession, root: str) -> DataFrame:

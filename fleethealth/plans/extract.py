@@ -38,25 +38,19 @@ TYPED = {
 }
 
 
-def rows_per_file(files: DataFrame, rows: DataFrame) -> DataFrame:
+def rows_per_file(files: DataFrame) -> DataFrame:
     """Rows each spool yields; a size spool without a ruler holding one number
     counts one row."""
-    name = bd.file_name(F.col("file_path"))
-    counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
-    ruled = spool.layouts(files).select("file_path")
     tokens = F.filter(F.split(F.col("content"), r"\s+"), lambda t: F.length(t) > 0)
     number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    lone = (files.filter(name.isin(*SIZE_SPOOLS))
-            .join(ruled, "file_path", "left_anti")
-            .filter(~F.col("content").contains("no rows selected"))
-            .filter((F.size(tokens) == 1)
-                    & F.regexp_replace(tokens[0], ",", "").rlike(number))
-            .select("file_path", F.lit(1).cast("long").alias("n")))
-    return counts.unionByName(lone)
+    spools = spool.parsed(files).withColumn("tokens", tokens)
+    lone = (bd.file_name(F.col("file_path")).isin(*SIZE_SPOOLS) & (F.size("tokens") == 1)
+            & F.regexp_replace(F.get("tokens", F.lit(0)), ",", "").rlike(number))
+    n = F.when(F.col("cols").isNotNull(), F.size("row_lines")).when(lone, F.lit(1))
+    return spools.select("file_path", n.cast("long").alias("n"))
 
 
-def artifact_status(files: DataFrame, catalog: DataFrame, rows: DataFrame,
-                    fs_rows: DataFrame) -> DataFrame:
+def artifact_status(files: DataFrame, catalog: DataFrame, fs_rows: DataFrame) -> DataFrame:
     """Row count per expected artifact, or ``No Data Found.`` when the file is
     absent, empty, has no rows selected, has no ruler or yields no rows."""
     name = bd.file_name(F.col("file_path"))
@@ -65,7 +59,7 @@ def artifact_status(files: DataFrame, catalog: DataFrame, rows: DataFrame,
     located = (catalog.filter(F.col("instance").isNotNull())
                .select("file_path", *FOLDER, name.alias("file")))
     spools = (expected.join(located, [*FOLDER, "file"], "left")
-              .join(rows_per_file(files, rows), "file_path", "left")
+              .join(rows_per_file(files), "file_path", "left")
               .select(*FOLDER, F.lower(F.regexp_replace("file", r"\.txt$", "")).alias("kind"),
                       "n"))
     fs_counts = fs_rows.groupBy("site", "snapshot_id", "server").agg(
@@ -102,12 +96,12 @@ def write_bundle_extract(spark: SparkSession, root: str, dest: str, parallel: in
         d = al.alert_digest(al.alert_notable(al.alert_blocks(lines, period=("2026-01-12", "2026-01-25"))))
         publish(d.orderBy(F.desc("occurrences"), F.asc("message")), f"{dest}/alert_digest", key=None)
 
-    fs_rows = fs.fs_usage(files, cat).persist()
+    fs_rows = fs.fs_usage(files).persist()
     grid = awr.awr_grid(awr.awr_cells(files, cat)).join(cat.select("file_path", *FOLDER),
                                                         "file_path")
-    status = artifact_status(files, cat, rows, fs_rows)
-    tasks = [(put, fn(rows, cat), name) for name, fn in TYPED.items()]
-    tasks += [(put, spool.spool_db_size(files, rows, cat), "db_size"),
+    status = artifact_status(files, cat, fs_rows)
+    tasks = [(put, fn(rows), name) for name, fn in TYPED.items()]
+    tasks += [(put, spool.spool_db_size(files), "db_size"),
               (put, fs_rows, "fs_usage"), (put, grid, "awr_grid"),
               (put, status, "status")]
     # Independent outputs: up to ``parallel`` write jobs run at once.

@@ -48,13 +48,13 @@ def standby_verdict(spark: SparkSession, root: str) -> DataFrame:
 def asm_verdict(spark: SparkSession, root: str) -> DataFrame:
     files = Tables(spark, root).bundle_files
     cat = bd.bundle_catalog(files)
-    return vd.asm_verdict(cat, spool.spool_asm(spool.spool_rows(files), cat))
+    return vd.asm_verdict(cat, spool.spool_asm(spool.spool_rows(files)))
 
 
 def fs_verdict(spark: SparkSession, root: str) -> DataFrame:
     files = Tables(spark, root).bundle_files
     cat = bd.bundle_catalog(files)
-    return vd.fs_verdict(cat, fs.fs_usage(files, cat))
+    return vd.fs_verdict(cat, fs.fs_usage(files))
 
 
 def unevaluated_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +72,8 @@ class _Inputs:
         self.files = t.bundle_files
         self.cat = bd.bundle_catalog(self.files)
         self.rows = spool.spool_rows(self.files)
-        self.fs_rows = fs.fs_usage(self.files, self.cat)
-        self.asm = spool.spool_asm(self.rows, self.cat)
+        self.fs_rows = fs.fs_usage(self.files)
+        self.asm = spool.spool_asm(self.rows)
         self.entities = _entities(t)
         self.capacity = storage.tablespace_capacity(t.data_files, t.free_space)
         self.recent = recovery.recent_backups(t.backup_jobs, t.databases)
@@ -127,7 +127,7 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
     t = i.t
     summary = vd.executive_summary(i.verdicts())
     sizes = storage.physical_size(t.data_files).join(storage.logical_size(t.segments), ["snapshot_id", "db"], "full")
-    texts = bd.host_capture_texts(i.files, i.cat)
+    texts = bd.host_capture_texts(i.files)
     workload = awr.awr_blocks(awr.awr_grid(awr.awr_cells(i.files, i.cat)))
     parts = [
         _as_cells(summary, "summary", "SUMMARY", "entity", ["section_no", "entity"],
@@ -153,7 +153,7 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
         _as_cells(i.asm, "detail", "ASM", "instance", ["row_no"],
                   ["name", "state", "group_type", "total_mb", "free_mb", "req_free_mb",
                    "usable_file_mb", "pct_used"]),
-        _as_cells(spool.spool_controlfile(i.rows, i.cat), "detail", "CONTROL FILE", "instance",
+        _as_cells(spool.spool_controlfile(i.rows), "detail", "CONTROL FILE", "instance",
                   ["row_no"], ["inst_id", "status", "name", "is_recovery_dest_file", "block_size",
                                "file_size_blks"]),
         _as_cells(i.fs_rows, "detail", "FS", "server", ["line_no"],

@@ -19,11 +19,17 @@ def file_name(path: F.Column) -> F.Column:
     return F.element_at(F.split(path, "/"), -1)
 
 
+def folder_of(path: F.Column) -> list[F.Column]:
+    """Site, snapshot, server and instance that a collector file's path names; null where its folder is further up."""
+    parts = F.split(path, "/")
+    return [F.element_at(parts, 1).alias("site"), F.substring_index(F.element_at(parts, 2), "_", 1).alias("snapshot_id"),
+            F.when(F.size(parts) >= 4, F.element_at(parts, 3)).alias("server"), F.when(F.size(parts) == 5, F.element_at(parts, 4)).alias("instance")]
+
+
 def bundle_catalog(files: DataFrame) -> DataFrame:
     """Label every bundle file with site, snapshot, server, instance and kind, and
     mark the one AWR report per instance folder to use (highest end snapshot id,
     then highest begin id)."""
-    parts = F.split("file_path", "/")
     name = file_name(F.col("file_path"))
     lower_txt = F.lower(F.regexp_replace(name, r"\.txt$", ""))
     kind = (F.when(name == "FS.txt", "fs").when(name == "top.txt", "top")
@@ -33,11 +39,7 @@ def bundle_catalog(files: DataFrame) -> DataFrame:
     awr_begin = F.when(name.rlike(AWR_NAME), F.regexp_extract(name, AWR_NAME, 2).cast("long"))
     awr_end = F.when(name.rlike(AWR_NAME), F.regexp_extract(name, AWR_NAME, 3).cast("long"))
     df = (files.filter(~F.col("file_path").startswith("templates/"))
-          .select("file_path",
-                  F.element_at(parts, 1).alias("site"),
-                  F.substring_index(F.element_at(parts, 2), "_", 1).alias("snapshot_id"),
-                  F.when(F.size(parts) >= 4, F.element_at(parts, 3)).alias("server"),
-                  F.when(F.size(parts) == 5, F.element_at(parts, 4)).alias("instance"),
+          .select("file_path", *folder_of(F.col("file_path")),
                   kind.alias("kind"), awr_begin.alias("awr_begin"), awr_end.alias("awr_end")))
     w = Window.partitionBy(*FOLDER, "kind").orderBy(
         F.desc("awr_end"), F.desc("awr_begin"), F.asc("file_path"))
@@ -57,18 +59,9 @@ def latest_snapshots(catalog: DataFrame, n: int = 2) -> DataFrame:
                     .alias("position")))
 
 
-def host_capture_texts(files: DataFrame, catalog: DataFrame) -> DataFrame:
+def host_capture_texts(files: DataFrame) -> DataFrame:
     """Cluster, listener and top captures, content exactly as stored."""
-    caps = catalog.filter(F.col("kind").isin("crs", "lstnr", "top"))
-    return caps.join(files.select("file_path", "content"), "file_path").select(
-        "site", "snapshot_id", "server", "kind", "content")
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(file_path, line_no, line)``: content split at ``\\n``, 1-based numbers.
-
-    A file's lines are generated from its one row, so no shuffle is needed and
-    line order is exact.
-    """
-    return files.select("file_path", F.posexplode(F.split("content", "\n")).alias("pos", "line")
-                        ).select("file_path", (F.col("pos") + 1).alias("line_no"), "line")
+    path = F.col("file_path")
+    site, snapshot, server, _ = folder_of(path)
+    own = file_name(path).isin("crs.txt", "lstnr.txt", "top.txt") & ~path.startswith("templates/")
+    return files.filter(own).select(site, snapshot, server, F.substring_index(file_name(path), ".", 1).alias("kind"), "content")

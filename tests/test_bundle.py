@@ -58,7 +58,7 @@ def test_fs_usage_rows(spark):
             "tmpfs            16G     0   16G   - /dev/shm\n")
     files = made_up_files(spark, {f"{SITE}/DB01/FS.txt": text})
     got = [(r.line_no, r.filesystem, r.size, r.used, r.avail, r.use_pct_text, r.mounted_on)
-           for r in fs.fs_usage(files, bundle_catalog(files)).orderBy("line_no").collect()]
+           for r in fs.fs_usage(files).orderBy("line_no").collect()]
     assert got == [(2, "/dev/sda1", "50G", "20G", "30G", "40%", "/"),
                    (3, "/dev/mapper/a-very-long-volume-name", "1.0T", "900G", "100G", "90%", "/u01"),
                    (5, "tmpfs", "16G", "0", "16G", "-", "/dev/shm")]

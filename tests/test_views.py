@@ -2,7 +2,6 @@
 
 
 from fleethealth.operators import views
-from fleethealth.sources.csv import CSV_OPTIONS, scan_csv, write_extract
 
 
 def frame(spark, view, rows):
@@ -58,14 +57,3 @@ def test_simple_listings(spark):
     par = frame(spark, "parameter", [("s", "D", 1, "sga_target", "big integer", "8G"),
                                      ("s", "D", 1, "db_name", "string", "D")])
     assert [r.name for r in views.parameter_listing(par).collect()] == ["db_name", "sga_target"]
-
-
-def test_csv_round_trip_keeps_multiline_cells(spark, tmp_path):
-    # Made-up extract rows with a wrapped cell and a quote.
-    df = spark.createDataFrame([("20260105", "a", 'line one\nline "two"'), ("20260112", "b", None)],
-                               "snapshot_id string, k string, v string")
-    write_extract(df, str(tmp_path / "t"), fmt="csv")
-    back = scan_csv(spark, str(tmp_path / "t"), "k string, v string").collect()
-    assert sorted((r.k, r.v) for r in back) == [("a", 'line one\nline "two"'), ("b", None)]
-    assert CSV_OPTIONS["escape"] == '"'
-    assert all(r.file_name.endswith(".csv") for r in back)
