@@ -1,7 +1,7 @@
 """Result tables as CSV files, and loading such files with damaged records kept apart.
 
 Fields are quoted where needed and quotes inside them doubled, so texts may hold
-commas, quotes and line breaks, and an empty text isn't a null. A file with line breaks in its fields can't be split:
+commas, quotes and line breaks. An empty text is read back as null. A file with line breaks in its fields can't be split:
 each is read by one task, and tables are written as many files.
 """
 

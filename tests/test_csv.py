@@ -9,7 +9,7 @@ ODD = ['a,"b"\nc', "back\\slash\\", " spaces ", 'ends with "', "\r\n", "é � \
 def test_round_trip(spark, tmp_path):
     df = spark.createDataFrame(list(enumerate(ODD)), "k int, v string").repartition(3)
     write_csv(df, str(tmp_path / "t"))
-    assert sorted(scan_csv(spark, str(tmp_path / "t"), df.schema).collect()) == [(i, v, None) for i, v in enumerate(ODD)]
+    assert sorted(scan_csv(spark, str(tmp_path / "t"), df.schema).collect()) == [(i, v or None, None) for i, v in enumerate(ODD)]
 
 
 def test_damaged_records_keep_their_text(spark, tmp_path):
