@@ -42,7 +42,7 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 7, bucket_bytes: i
             .groupBy("bucket").agg(F.sort_array(F.collect_list("r")).alias("rows"))
             .join(F.broadcast(begins), "bucket")
             .select("begins", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("place", "r")))
-    n, s = F.lit(total.n), F.lit(shards)
+    n, s = F.lit(total.n).cast("long"), F.lit(shards)
     return (rows.select((F.col("begins") + F.col("place")).alias("place"), "r.row")
             .withColumn("shard", F.expr(f"cast(place * {shards} div {max(total.n, 1)} as int)"))
             .withColumn("slot", F.col("place") - F.ceil(F.col("shard") * n / s).cast("long"))
