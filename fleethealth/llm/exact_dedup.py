@@ -27,9 +27,9 @@ LEAST = -(1 << 63)
 
 
 def collapser(table_bytes: int):
-    """A function over (doc_id, text) batches: every document, and every distinct text once."""
+    """A function over (doc_id, text, row) batches: every document, and every distinct text once."""
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = local = TaskContext.get().partitionId() << 36
+        local = TaskContext.get().partitionId() << 36
         table: dict[bytes, list] = {}
         held = 0
 
@@ -43,9 +43,9 @@ def collapser(table_bytes: int):
                 ["local", "row", "doc_id", "copies", "text_sha256", "text"])
 
         for batch in batches:
-            rows, locals_, digests = [], [], []
+            locals_, digests = [], []
             texts = batch.column(1).cast(pa.binary())
-            for key, text in zip(batch.column(0).to_pylist(), texts):
+            for key, text, row in zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist()):
                 text = text.as_py() or b""
                 entry = table.get(text)
                 if entry is None:
@@ -53,17 +53,15 @@ def collapser(table_bytes: int):
                     local, held = local + 1, held + len(text)
                 entry[0] = max(entry[0], (LEAST if key is None else key, row))
                 entry[1] += 1
-                rows.append(row)
                 locals_.append(entry[2])
                 digests.append(entry[3])
-                row += 1
                 if held > table_bytes:
                     yield flushed()
                     table.clear()
                     held = 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(locals_, pa.int64()), pa.array(rows, pa.int64()), batch.column(0), pa.nulls(len(rows), pa.int64()),
-                 pa.array(digests, pa.string()), pa.nulls(len(rows), pa.binary())],
+                [pa.array(locals_, pa.int64()), batch.column(2), batch.column(0), pa.nulls(len(batch), pa.int64()),
+                 pa.array(digests, pa.string()), pa.nulls(len(batch), pa.binary())],
                 ["local", "row", "doc_id", "copies", "text_sha256", "text"])
         if table:
             yield flushed()
@@ -116,18 +114,24 @@ def bucketed(texts: DataFrame, bucket_bytes: int) -> DataFrame:
         texts = texts.join(large, "bucket", "left").withColumn("bucket", F.when(F.col("large"), finer).otherwise(F.col("bucket"))).drop("large")
 
 
-def exact_copies(docs: DataFrame, bucket_bytes: int = 32 << 20, key: str = "doc_id", text: str = "text") -> DataFrame:
+def exact_copies(docs: DataFrame, bucket_bytes: int = 32 << 20, key: str = "doc_id", text: str = "text",
+                 row: str | None = None) -> DataFrame:
     """For every row of ``docs``: the row that stays of its text's group, and the group's size.
 
     Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``,
     ``kept`` and ``text_sha256``. Texts are equal when their bytes are; a null
     text counts as empty. Of rows that repeat the largest id exactly one is
     kept. A null id sorts lowest. Other columns aren't read.
+
+    Ids can't tell such rows apart. ``row`` names a column of integers that can,
+    none null or repeated; the result then has it too.
     """
-    spilled = stored(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    spilled = stored(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), number.cast("long").alias("row"))
                      .mapInArrow(collapser(bucket_bytes), SPILLED).withColumn("hash", F.xxhash64("text")), "texts")
     texts = bucketed(spilled.where("text is not null"), bucket_bytes)
     groups = (texts.select("bucket", "local", "row", "doc_id", "copies", "text")
               .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(resolve, RESOLVED))
     return (spilled.where("text is null").select("doc_id", "row", "local", "text_sha256").join(groups, "local")
-            .select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256",
+                    *([F.col("row").alias(row)] if row else [])))

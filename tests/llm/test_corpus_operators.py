@@ -311,3 +311,32 @@ def test_pipeline_stages_drop_what_they_should(spark, data_dir):
     assert all(texts[i] == t for i, t in found.items()) and len(set(found.values())) == len(found)
     assert 0.8 * len(texts) < len(found) < len(texts)
     assert corpus_pipeline.STAGES[0][1](spark, docs.limit(0), root).columns == docs.columns
+
+
+def test_shards_of_rows_that_share_an_id(spark):
+    from fleethealth.llm.sharding import bucket_of, shuffled_shards
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"text {i}", None, "b", 1, 2, "no", "n") for i in range(3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sizes = [r["count"] for r in docs.select(bucket_of(30, 7).alias("n")).groupBy("n").count().collect()]
+    assert len(sizes) == 30 and max(sizes) < 200
+    found = shuffled_shards(docs, 7, bucket_bytes=2_000).collect()
+    assert Counter(r.row for r in found) == Counter(docs.collect())
+
+
+def test_exact_copies_that_repeat_an_id_or_have_none(spark, data_dir):
+    import corpus_pipeline
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (None, "c"), (None, "c"), (None, "d"), (3, None), (3, ""), (4, "e"), (4, "e"), (5, "a")]
+    docs = spark.createDataFrame([(i, t, None, "s", n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.one_of_equal(spark, docs.repartition(4), str(data_dir / "odd"))
+    assert found.columns == docs.columns
+    assert Counter((r.doc_id, r.text or "") for r in found.collect()) == Counter([(5, "a"), (2, "b"), (None, "c"), (None, "d"), (3, ""), (4, "e")])
+
+
+def test_pipeline_stages_take_empty_tables_and_odd_rows(spark, data_dir):
+    import corpus_pipeline
+    root = str(data_dir / "odd")
+    docs = corpus_pipeline.documents(spark, root)
+    odd = spark.createDataFrame([(None, None, None, None, None), (7, "", None, None, 0), (7, " ", None, None, 1), (None, "word", None, None, 4)], docs.schema)
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, docs.limit(0), root).count() == 0, name
+        assert stage(spark, odd, root).count() == (3 if name == "exact_copies" else 4), name
