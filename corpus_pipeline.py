@@ -7,6 +7,7 @@ writes every stage's result to a table of its own in the shared scratch folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleethealth.llm.byte_bpe import encoded
 from fleethealth.llm.decontamination import benchmark_matches
@@ -28,8 +29,14 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the largest id."""
-    return without(docs, exact_copies(docs).where("doc_id < keep_id"))
+    """Of rows with the same text, keep one that has the largest id.
+
+    Rows are told apart by a number of their own, written with them, so copies
+    that repeat an id or have none go too, and other texts with that id stay.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    copies = exact_copies(rows.select("row", "doc.doc_id", "doc.text"), row="row")
+    return by_ids(rows, copies.where("not kept").select("row"), "left_anti").select("doc.*")
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
