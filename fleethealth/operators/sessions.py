@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,6 +151,39 @@ def session_blocking_chains(sessions: DataFrame, checkpoint_every: int = 4) -> D
         in_cycle.alias("in_cycle"))
 
 
+def chain_heads(chains: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Sessions at the head of blocking chains, how many wait ``behind`` each, and the ``longest`` wait in seconds."""
+    waits = sessions.select(*KI, "sid", "seconds_in_wait")
+    return (chains.filter(~F.col("in_cycle")).join(waits, [*KI, "sid"]).groupBy(*KI, "root_sid")
+            .agg(F.count(F.lit(1)).alias("behind"), F.max("seconds_in_wait").alias("longest")))
+
+
+def statement_shape(text: F.Column) -> F.Column:
+    """SQL text without its literals: quoted texts and numbers become ``?``, white space
+    runs one space, ASCII letters upper case. An unclosed quote runs to the end."""
+    # Each quoted part becomes one quote. Parts that touch were one text with a doubled quote in it.
+    text = F.regexp_replace(F.regexp_replace(text, r"'[^']*('|\z)", "'"), "'+", "?")
+    text = F.regexp_replace(text, r"(?<![A-Za-z0-9_:$#.])[0-9]+(\.[0-9]+)?", "?")
+    text = F.btrim(F.regexp_replace(text, r"[ \t\r\n]+", " "))
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
+def blocking_statements(chains: DataFrame, sessions: DataFrame, session_sql: DataFrame) -> DataFrame:
+    """Statements at the head of blocking chains across the fleet, alike but for their
+    literals, with how many sessions wait behind them and how long.
+
+    ``session_sql`` has the ``sql_text`` of sessions by snapshot, database,
+    instance and ``sid``. Heads without a text share one row with a null statement.
+    """
+    texts = session_sql.select(*KI, F.col("sid").alias("root_sid"), statement_shape(F.col("sql_text")).alias("statement"))
+    # Per database first, so that a statement which blocks everywhere isn't one large group.
+    per_db = chain_heads(chains, sessions).join(texts, [*KI, "root_sid"], "left").groupBy(*K, "statement").agg(
+        F.count(F.lit(1)).alias("roots"), F.sum("behind").alias("behind"), F.max("longest").alias("longest"))
+    return per_db.groupBy("snapshot_id", "statement").agg(
+        F.sum("roots").alias("roots"), F.count(F.lit(1)).alias("databases"), F.sum("behind").alias("waiting"),
+        F.max("longest").alias("max_wait_s"))
+
+
 def contended_objects(chains: DataFrame, sessions: DataFrame, locked: DataFrame,
                       objects: DataFrame) -> DataFrame:
     """Objects locked by the sessions at the head of blocking chains, with how many
@@ -157,10 +192,7 @@ def contended_objects(chains: DataFrame, sessions: DataFrame, locked: DataFrame,
     ``chains`` are the rows of ``session_blocking_chains``. Which lock a session
     waits for is not exported, so it counts for every object its root locks.
     """
-    waits = sessions.select(*KI, "sid", "seconds_in_wait")
-    roots = (chains.filter(~F.col("in_cycle")).join(waits, [*KI, "sid"])
-             .groupBy(*KI, F.col("root_sid").alias("session_id"))
-             .agg(F.count(F.lit(1)).alias("behind"), F.max("seconds_in_wait").alias("longest")))
+    roots = chain_heads(chains, sessions).withColumnRenamed("root_sid", "session_id")
     held = locked.select(*KI, "session_id", "object_id").distinct().join(roots, [*KI, "session_id"])
     found = held.groupBy(*K, "object_id").agg(
         F.count(F.lit(1)).alias("holders"), F.sum("behind").alias("waiting"),

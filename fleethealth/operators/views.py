@@ -7,6 +7,8 @@ the snapshot, database and instance keys, so many databases run in one plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,3 +102,41 @@ def long_operations(longops: DataFrame, sqlarea: DataFrame, sessions: DataFrame)
 def parameter_listing(parameter: DataFrame) -> DataFrame:
     """Every instance parameter with name, type and value, ordered by name."""
     return parameter.select(*KI, "name", "type", "value").orderBy(*KI, "name")
+
+
+#: Parameters that differ between instances by nature.
+PER_INSTANCE = ("instance_name", "instance_number", "thread", "undo_tablespace")
+
+
+def cluster_parameter_mismatch(parameter: DataFrame, ignored: Sequence[str] = PER_INSTANCE) -> DataFrame:
+    """Parameters that the instances of one database don't all set to the same value.
+
+    ``settings`` has one ``instance=value`` per instance that has the parameter
+    (without ``=`` for a null value), ``absent`` counts those that lack it.
+    """
+    instances = parameter.groupBy(*K).agg(F.count_distinct("inst_id").alias("instances"))
+    rows = (parameter.filter(~F.col("name").isin(list(ignored))).groupBy(*K, "name")
+            .agg(F.array_sort(F.collect_set(F.struct("inst_id", "value"))).alias("s"), F.min("value").alias("low"), F.max("value").alias("high"),
+                 F.bool_or(F.col("value").isNull()).alias("unset"))
+            .join(instances, K).withColumn("absent", F.col("instances") - F.size("s")))
+    differ = (F.col("absent") > 0) | (F.col("low") != F.col("high")) | (F.col("unset") & F.col("low").isNotNull())
+    text = lambda s: F.concat(s["inst_id"].cast("string"), F.coalesce(F.concat(F.lit("="), s["value"]), F.lit("")))
+    return rows.filter(differ).select(*K, "name", F.transform("s", text).alias("settings"), "absent")
+
+
+def asm_writable_space(asm_disk: DataFrame) -> DataFrame:
+    """Per disk group: space that can be written before its fullest disk is full.
+
+    New data spreads over the disks in proportion to their size, so one disk
+    with less free space than the others ends it for all. ``stranded_mb`` is the
+    free space that can't be used then, until the group is rebalanced.
+    """
+    usable = F.coalesce((F.col("total_mb") > 0) & F.col("state").isin("NORMAL", "ADDING"), F.lit(False))
+    share = F.coalesce("free_mb", F.lit(0)) / F.col("total_mb")
+    summed = lambda c: F.coalesce(F.sum(F.when(usable, F.col(c))), F.lit(0)).alias(c)
+    groups = asm_disk.filter("group_number > 0").groupBy(*K, "group_number").agg(
+        F.count_if(usable).alias("disks"), F.count_if(~usable).alias("unusable"), summed("total_mb"), summed("free_mb"),
+        F.min(F.when(usable, F.struct(share.alias("share"), "disk_number", "path"))).alias("first"))
+    groups = groups.withColumn("writable_mb", F.coalesce(F.col("total_mb") * F.col("first.share"), F.lit(0.0)))
+    return groups.select(*K, "group_number", "disks", "unusable", "total_mb", "free_mb", "writable_mb",
+                         F.round(F.col("free_mb") - F.col("writable_mb"), 3).alias("stranded_mb"), F.col("first.path").alias("fullest"))

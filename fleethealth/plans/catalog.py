@@ -10,6 +10,7 @@ from fleethealth.operators import changes
 from fleethealth.operators import objects as obj
 from fleethealth.operators import profiles
 from fleethealth.operators import recovery as rec
+from fleethealth.operators import redo
 from fleethealth.operators import sessions as ses
 from fleethealth.operators import storage as st
 from fleethealth.operators import views
@@ -200,3 +201,12 @@ def parameter_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def parameter_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.parameter_changes(Tables(spark, root).parameter)
+
+
+def cluster_parameter_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return views.cluster_parameter_mismatch(Tables(spark, root).parameter)
+
+
+def recovery_redo_chain(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return redo.recovery_redo_chain(t.backup_jobs, t.archived_log, t.databases)

@@ -14,7 +14,7 @@ CHECKED = [
     "invalid_object_changes", "fleet_storage_rollup", "backup_failure_streaks",
     "tablespace_days_to_full", "archive_rate_anomaly", "tablespace_heat", "log_switch_heat",
     "backup_recency", "session_idle_trend", "standby_apply_backlog", "redo_log_sizing",
-    "parameter_changes", "contended_objects",
+    "parameter_changes", "contended_objects", "cluster_parameter_mismatch", "recovery_redo_chain",
 ]
 
 

@@ -57,3 +57,30 @@ def test_simple_listings(spark):
     par = frame(spark, "parameter", [("s", "D", 1, "sga_target", "big integer", "8G"),
                                      ("s", "D", 1, "db_name", "string", "D")])
     assert [r.name for r in views.parameter_listing(par).collect()] == ["db_name", "sga_target"]
+
+
+def test_writable_space_ends_with_the_fullest_disk(spark):
+    # Made-up disks: an uneven group, one without usable disks, and a disk in no group.
+    disks = [("s", "D", 1, 0, "NORMAL", "/a", 100, 50, "A"), ("s", "D", 1, 1, "ADDING", "/b", 300, 30, "B"), ("s", "D", 1, 2, "NORMAL", "/c", 100, 10, "C"),
+             ("s", "D", 1, 3, "HUNG", "/d", 100, 0, "D"), ("s", "D", 2, 0, "NORMAL", "/e", 0, 0, "E"), ("s", "D", 2, 1, None, "/f", 9, 9, "F"),
+             ("s", "D", 0, 0, "NORMAL", "/g", 9, 9, "G")]
+    rows = views.asm_writable_space(frame(spark, "asm_disk", disks)).orderBy("group_number").collect()
+    assert [tuple(r)[2:] for r in rows] == [(1, 3, 1, 500, 90, 50.0, 40.0, "/b"), (2, 0, 2, 0, 0, 0.0, 0.0, None)]
+
+
+def test_cluster_parameters_that_differ(spark):
+    # Made-up parameters of a cluster of two instances and of a single one.
+    rows = [("s", "D", 1, "same", "8G"), ("s", "D", 2, "same", "8G"), ("s", "D", 1, "null", None), ("s", "D", 2, "null", ""), ("s", "D", 1, "unset", None),
+            ("s", "D", 2, "unset", None), ("s", "D", 2, "one", "x"), ("s", "D", 1, "thread", "1"), ("s", "D", 2, "thread", "2"), ("s", "E", 1, "one", "x")]
+    table = frame(spark, "parameter", [(*r[:4], "string", r[4]) for r in rows])
+    found = {r.name: (r.settings, r.absent) for r in views.cluster_parameter_mismatch(table).collect()}
+    assert found == {"null": (["1", "2="], 0), "one": (["2=x"], 1)}
+
+
+def test_statement_shapes(spark):
+    from fleethealth.operators.sessions import statement_shape
+    texts = {"select 'it''s', '' from t1 where a=1.5 and b = :2": "SELECT ?, ? FROM T1 WHERE A=? AND B = :2",
+             " x\n\t in (1,22, 3.4.5) ": "X IN (?,?, ?.5)", "a = 'open ''end 5": "A = ?", "é 7": "é ?", "": "", None: None,
+             "x'" + "''" * 20000 + "'y": "X?Y"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.s for r in rows.select("t", statement_shape(rows.t).alias("s")).collect()} == texts
