@@ -46,3 +46,12 @@ def test_a_batch_writes_only_the_ranges_it_touches(spark, tmp_path):
         start_alert_digest_stream(spark, source, store, checkpoint, range_lines=16).awaitTermination()
     touched = spark.read.parquet(f"{store}/pieces/1").select("log_path", "range_no").distinct().collect()
     assert [tuple(r) for r in touched] == [(rows[0][0], 0)]
+
+
+def test_state_is_kept_on_disk(spark, tmp_path):
+    source, store, checkpoint = (str(tmp_path / x) for x in ("source", "store", "checkpoint"))
+    spark.createDataFrame(shipped(4), SCHEMAS["alert_lines"]).coalesce(1).write.parquet(source)
+    before = spark.conf.getAll
+    start_alert_digest_stream(spark, source, store, checkpoint).awaitTermination()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == before
