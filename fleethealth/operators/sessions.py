@@ -68,11 +68,12 @@ def idle_label(seconds: F.Column) -> F.Column:
 def inactive_sessions(sessions: DataFrame) -> DataFrame:
     """Inactive sessions holding a server process, with an idle-time label, longest idle first."""
     idle = sessions.filter((F.col("status") == "INACTIVE") & F.col("paddr").isNotNull())
-    return idle.select(
+    # Sorted first: a sort reads its input twice, and the labels are made once this way.
+    return idle.orderBy(F.desc("last_call_et")).select(
         *KI, "sid", "serial_no", "username",
         F.upper(F.date_format("logon_time", "dd-MMM-yyyy HH:mm:ss")).alias("logon_text"),
         "status", "machine", "port", "program", "last_call_et",
-        idle_label(F.col("last_call_et")).alias("idle")).orderBy(F.desc("last_call_et"))
+        idle_label(F.col("last_call_et")).alias("idle"))
 
 
 def session_logon(sessions: DataFrame, sid: int = 1) -> DataFrame:
